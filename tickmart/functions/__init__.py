@@ -2,6 +2,7 @@
 number parsing.  All are built-in Spark expressions, so they stay inside
 whole-stage code generation."""
 
+from tickmart.functions import jsonvar
 from tickmart.functions.calendar import calendar_attributes
 from tickmart.functions.keys import surrogate_key
 from tickmart.functions.numbers import is_finite_number_text, round_half_up_long
@@ -15,6 +16,7 @@ from tickmart.functions.timefmt import (
 )
 
 __all__ = [
+    "jsonvar",
     "calendar_attributes",
     "surrogate_key",
     "is_finite_number_text",
