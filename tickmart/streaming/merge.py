@@ -1,0 +1,66 @@
+"""Partition-granular upserts for micro-batches.
+
+A micro-batch is merged into a Parquet table by reading only the partitions
+it touches, keeping the greatest ``seq`` per key across stored and new rows,
+and overwriting just those partitions (dynamic partition overwrite).  The
+merged rows are checkpointed to the shared checkpoint folder before the
+write, which cuts their lineage from the files being replaced.  Replaying a
+batch gives the same partitions, so the merge is idempotent and a restarted
+stream neither loses nor doubles rows.
+
+Copies of one trade carry the same trade time, so a key never spans two
+partitions of a day-partitioned table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickmart.operators.dedup import latest_per_key
+from tickmart.session import work_root
+from tickmart.sources.landing import write_partitions
+from tickmart.sources.storage import read_or_empty
+
+
+def merge_latest(
+    spark: SparkSession,
+    batch: DataFrame,
+    table: str,
+    schema: StructType,
+    keys: Sequence[str],
+    partitions: Sequence[str],
+    order: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Upsert ``batch`` into ``table``: per key the row with the greatest
+    ``order`` wins.  Returns the touched partition values."""
+    work_root(spark)
+    cols = schema.names
+    newest = latest_per_key(batch.select(*cols), keys, order)
+    touched = newest.select(*partitions).distinct().checkpoint(eager=True)
+    stored = read_or_empty(spark, table, schema).join(touched, list(partitions), "left_semi")
+    merged = latest_per_key(stored.unionByName(newest), keys, order).checkpoint(eager=True)
+    write_partitions(merged, table, partitions)
+    return touched
+
+
+def touched_values(touched: DataFrame, column: str) -> DataFrame:
+    return touched.select(column).distinct()
+
+
+def rewrite_partitions(df: DataFrame, table: str, partitions: Sequence[str]) -> None:
+    """Overwrite the partitions present in ``df`` after cutting its lineage."""
+    work_root(df.sparkSession)
+    write_partitions(df.checkpoint(eager=True), table, partitions)
+
+
+def has_rows(df: DataFrame) -> bool:
+    return bool(df.limit(1).count())
+
+
+def with_trade_day(df: DataFrame) -> DataFrame:
+    """Adds ``dt``, the UTC trade date of ``trade_time_ms`` as text."""
+    return df.withColumn("dt", F.date_format(F.timestamp_millis("trade_time_ms"), "yyyy-MM-dd"))
