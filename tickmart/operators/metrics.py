@@ -100,14 +100,21 @@ def coin_daily_metrics(
     stg_markets: DataFrame, bars: DataFrame, pair_map: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One row per staged coin-day: tick bar values where a mapped bar
-    exists, snapshot values otherwise, and the rolling mean close.
+    exists, snapshot values otherwise, and the rolling mean close."""
+    return with_rolling_mean(metric_rows(stg_markets, bars, pair_map)).select(*METRIC_COLUMNS)
+
+
+def metric_rows(
+    stg_markets: DataFrame, bars: DataFrame, pair_map: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Coin-day metrics before the rolling mean.
 
     Each column prefers the bar value.  Fallbacks: open and close take the
     snapshot price, high and low the 24-hour values, volume the snapshot
     volume, trade count 0; VWAP has none.
     """
     j = market_tick_join(stg_markets, bars, pair_map)
-    filled = j.select(
+    return j.select(
         "coin_id",
         "symbol",
         "name",
@@ -121,4 +128,3 @@ def coin_daily_metrics(
         F.coalesce("trade_count", F.lit(0).cast("bigint")).alias("trade_count"),
         "vwap",
     )
-    return with_rolling_mean(filled).select(*METRIC_COLUMNS)

@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmart.operators import audits, bars, checks, dims, fact, metrics, reports, staging
+from tickmart.plans import incremental, quality, refresh
 from tickmart.plans.star import StarSchema, build_star
-from tickmart.session import use_utc
+from tickmart.session import fresh_folder, use_utc
 from tickmart.sources import tables
 
 # Load instant stamped on fact rows built by these entry points.
@@ -187,3 +189,55 @@ def approx_distinct_trades_per_day(spark: SparkSession, data_dir: str) -> DataFr
 def sentiment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return audits.sentiment_revisions(tables.sentiment_readings(spark, data_dir))
+
+
+def _raw_inputs(spark: SparkSession, data_dir: str):
+    use_utc(spark)
+    return (
+        tables.trade_ticks(spark, data_dir),
+        tables.market_snapshots(spark, data_dir),
+        tables.sentiment_readings(spark, data_dir),
+    )
+
+
+def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and write every layer; returns the written fact."""
+    layout = refresh.star_schema_refresh(
+        spark, *_raw_inputs(spark, data_dir), fresh_folder(spark, "star"), loaded_at=LOADED_AT
+    )
+    return refresh.read_fact(spark, layout)
+
+
+def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh build, then every declared check; returns the check report."""
+    layout = refresh.star_schema_refresh(
+        spark, *_raw_inputs(spark, data_dir), fresh_folder(spark, "star"), loaded_at=LOADED_AT
+    )
+    result = quality.quality_gate(spark, refresh.models_of(spark, layout), fresh_folder(spark, "quality"))
+    return result.report
+
+
+# Raw rows ingested before this text form the initial build of the
+# incremental refresh; the rest arrive later.
+INCREMENTAL_SPLIT = "2024-10-01"
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build over the rows ingested before the split, then an
+    incremental refresh with the later rows; returns the refreshed fact."""
+    trades, markets_, sentiment = _raw_inputs(spark, data_dir)
+
+    def early(df: DataFrame) -> DataFrame:
+        return df.where(F.col("ingested_at") < INCREMENTAL_SPLIT)
+
+    def late(df: DataFrame) -> DataFrame:
+        return df.where(~(F.col("ingested_at") < INCREMENTAL_SPLIT) | F.col("ingested_at").isNull())
+
+    layout = refresh.star_schema_refresh(
+        spark, early(trades), early(markets_), early(sentiment), fresh_folder(spark, "star"), loaded_at=LOADED_AT
+    )
+    incremental.incremental_fact_refresh(
+        spark, layout, trades, markets_, sentiment, late(trades), late(markets_), late(sentiment),
+        loaded_at=LOADED_AT,
+    )
+    return refresh.read_fact(spark, layout)
