@@ -7,7 +7,7 @@ All helpers are built-in SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names that hold a JSON integer.
@@ -47,3 +47,15 @@ def present(v: Column, key: str) -> Column:
     """True when the member exists and is not JSON null."""
     k = kind(member(v, key))
     return k.isNotNull() & (k != "VOID")
+
+
+def parse_once(df: DataFrame) -> DataFrame:
+    """Keep per-row parsed columns from being recomputed downstream.
+
+    Spark pushes a later filter below the projection that parsed the JSON
+    and substitutes every reference to the parsed column with the parsing
+    expression itself, so a validity filter would parse each message many
+    times.  Passing the row through a one-element ``inline`` generator stops
+    that: filters on its output stay above it, and the parse runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

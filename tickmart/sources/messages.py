@@ -63,7 +63,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select("seq", "received_at", "value", J.parse_json(F.col("value")).alias("msg"))
     with_trade = parsed.select("*", _trade_object(F.col("msg")).alias("trade"))
     kinds = [J.kind(J.member(F.col("trade"), k)).alias(KIND_COLUMNS[k]) for k in REQUIRED_KEYS]
-    return with_trade.select("*", J.kind(F.col("trade")).alias("kind_trade"), *kinds)
+    return J.parse_once(with_trade.select("*", J.kind(F.col("trade")).alias("kind_trade"), *kinds))
 
 
 def _reason(df: DataFrame) -> Column:
@@ -94,7 +94,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Parsed messages with ``reason`` (null when valid): the first failing
     rule among not_json, not_object, missing_field, bad_type, bad_number."""
     p = parse_messages(messages)
-    return p.withColumn("reason", _reason(p))
+    return J.parse_once(p.withColumn("reason", _reason(p)))
 
 
 def trades_decode(messages: DataFrame) -> DataFrame:
