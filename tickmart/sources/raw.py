@@ -2,7 +2,7 @@
 rebuilds.
 
 Raw tables are Parquet folders partitioned by their load day, so finding the
-days already loaded lists partitions instead of scanning rows.  Every load
+days already loaded reads only the partitions of the incoming days.  Every load
 decides what to skip from the table's state before the write: the per-day
 decision (one row per day, or per pair-day for ticks) is checkpointed to the
 shared checkpoint folder, then only new days are appended.  Running a load
@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from tickmart import schemas
 from tickmart.operators.dedup import latest_per_key
 from tickmart.session import work_root
-from tickmart.sources.storage import ensure_table, read_or_empty
+from tickmart.sources.storage import ensure_table, partition_filter, read_or_empty
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FRACTIONAL = (FloatType, DoubleType, DecimalType)
@@ -112,13 +112,13 @@ def append_new_days(
     if drop_null_keys:
         for n in key_names:
             keyed = keyed.where(F.col(n).isNotNull())
-    existing = (
-        read_or_empty(spark, table_path, _with_keys(schema, key_names))
-        .select(*key_names)
-        .distinct()
-        .withColumn("present", F.lit(True))
-    )
     counts = keyed.groupBy(*key_names).agg(F.count(F.lit(1)).alias("landed_rows"))
+    counts = _checkpointed(counts)
+    stored = read_or_empty(spark, table_path, _with_keys(schema, key_names))
+    prune = partition_filter(counts, list(partition_cols))
+    if prune is not None:
+        stored = stored.where(prune)
+    existing = stored.select(*key_names).distinct().withColumn("present", F.lit(True))
     joined = counts.join(existing, _null_safe_on(counts, existing, key_names), "left")
     decision = _checkpointed(
         joined.select(

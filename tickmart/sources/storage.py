@@ -30,3 +30,29 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         else:
             raise
+
+
+def partition_filter(values: DataFrame, columns: list[str]):
+    """A filter on partition columns that keeps only the given partitions.
+
+    ``values`` holds the distinct partition values a job touches; that set
+    is bounded by the partitions of one batch (days, or pairs by days), so it
+    is brought to the driver and turned into ``isin`` filters, which Spark
+    applies to the folder listing (static partition pruning).  The filter
+    may keep a few extra combinations of multi-column keys; callers join on
+    the exact values afterwards.  Returns None when nothing is touched.
+    """
+    from pyspark.sql import functions as F
+
+    rows = values.select(*columns).distinct().collect()
+    if not rows:
+        return None
+    cond = None
+    for c in columns:
+        vals = sorted({r[c] for r in rows if r[c] is not None})
+        has_null = any(r[c] is None for r in rows)
+        part = F.col(c).isin(vals) if vals else F.lit(False)
+        if has_null:
+            part = part | F.col(c).isNull()
+        cond = part if cond is None else cond & part
+    return cond

@@ -1,7 +1,8 @@
 """Partition-granular upserts for micro-batches.
 
 A micro-batch is merged into a Parquet table by reading only the partitions
-it touches, keeping the greatest ``seq`` per key across stored and new rows,
+it touches (their values become partition filters, so other folders are not
+even listed), keeping the greatest ``seq`` per key across stored and new rows,
 and overwriting just those partitions (dynamic partition overwrite).  The
 merged rows are checkpointed to the shared checkpoint folder before the
 write, which cuts their lineage from the files being replaced.  Replaying a
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from tickmart.operators.dedup import latest_per_key
 from tickmart.session import work_root
 from tickmart.sources.landing import write_partitions
-from tickmart.sources.storage import read_or_empty
+from tickmart.sources.storage import partition_filter, read_or_empty
 
 
 def merge_latest(
@@ -41,7 +42,10 @@ def merge_latest(
     cols = schema.names
     newest = latest_per_key(batch.select(*cols), keys, order)
     touched = newest.select(*partitions).distinct().checkpoint(eager=True)
-    stored = read_or_empty(spark, table, schema).join(touched, list(partitions), "left_semi")
+    prune = partition_filter(touched, list(partitions))
+    if prune is None:
+        return touched
+    stored = read_or_empty(spark, table, schema).where(prune).join(touched, list(partitions), "left_semi")
     merged = latest_per_key(stored.unionByName(newest), keys, order).checkpoint(eager=True)
     write_partitions(merged, table, partitions)
     return touched
