@@ -11,9 +11,8 @@ Instead of rebuilding everything, the refresh:
    metric rows (one row per coin-day, so each coin's window is small) and
    keeps the rows whose values changed, including the following rows a
    changed close reaches;
-4. rewrites only the metric and fact partitions (market days) holding a
-   changed row or a touched sentiment day, and rebuilds the two small
-   dimensions.
+4. rewrites only the metric and fact partitions (months) holding a changed
+   row or a touched sentiment day, and rebuilds the two small dimensions.
 
 The result equals a full rebuild over all rows.
 """
@@ -31,10 +30,12 @@ from tickmart.operators import dims, fact, metrics, staging
 from tickmart.plans.refresh import (
     Layout,
     dim_coin_from_metrics,
+    month_of,
     read_metrics,
-    write_by_day,
+    write_by_month,
 )
 from tickmart.session import work_root
+from tickmart.sources.storage import partition_filter
 
 
 def _same(a: str, b: str, cols: list[str]) -> Column:
@@ -46,6 +47,11 @@ def _same(a: str, b: str, cols: list[str]) -> Column:
     return cond
 
 
+def _values(df: DataFrame, column: str) -> list:
+    """The distinct values of a bounded column (touched months)."""
+    return sorted(r[column] for r in df.select(column).distinct().collect() if r[column] is not None)
+
+
 def incremental_fact_refresh(
     spark: SparkSession,
     layout: Layout,
@@ -62,7 +68,7 @@ def incremental_fact_refresh(
 ) -> DataFrame:
     """Apply new raw rows (already part of ``all_*``) to a written build.
 
-    Returns the market days whose partitions were rewritten.
+    Returns the market days that changed; their months were rewritten.
     """
     work_root(spark)
     pair_map = metrics.DEFAULT_PAIR_MAP if pair_map is None else pair_map
@@ -103,21 +109,23 @@ def incremental_fact_refresh(
         changed.select("market_date").unionByName(touched_sent_days).distinct().checkpoint(eager=True)
     )
 
-    # 4. Rewrite the changed days of the metrics and the fact.
-    on_days = stored.join(days, ["market_date"], "left_semi")
+    # 4. Rewrite the months holding a changed row or a touched sentiment day.
+    months = days.select(month_of("market_date").alias("month")).distinct()
+    prune = partition_filter(months, ["month"])
+    if prune is None:
+        return days
+    in_months = read_metrics(spark, layout, prune)
     new_metrics = (
-        on_days.join(coins, ["coin_id"], "left_anti")
-        .unionByName(recomputed.join(days, ["market_date"], "left_semi"))
+        in_months.join(coins, ["coin_id"], "left_anti")
+        .unionByName(recomputed.where(month_of("market_date").isin(_values(months, "month"))))
         .checkpoint(eager=True)
     )
-    write_by_day(new_metrics, layout.metrics, "market_date")
-    stg_s_days = staging.stg_sentiment(
-        all_sentiment.withColumn("d", F.col("score_date").try_cast("date"))
-        .join(days.withColumnRenamed("market_date", "d"), ["d"], "left_semi")
-        .drop("d")
+    write_by_month(new_metrics, layout.metrics, "market_date")
+    stg_s_months = staging.stg_sentiment(
+        all_sentiment.where(F.substring("score_date", 1, 7).isin(_values(months, "month")))
     )
-    write_by_day(
-        fact.fact_trades(new_metrics, stg_s_days, start, end, loaded_at, keep_market_date=True),
+    write_by_month(
+        fact.fact_trades(new_metrics, stg_s_months, start, end, loaded_at, keep_market_date=True),
         layout.fact,
         "market_date",
     )

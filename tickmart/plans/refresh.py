@@ -11,8 +11,9 @@ Layout under the output root:
 
 Intermediate tables are written first and the marts are built from the
 written tables, which cuts lineage and lets the coin dimension and the fact
-share one read of the metrics.  The metrics and the fact are partitioned by
-market day (``dt``), so an incremental refresh can replace single days.
+share one read of the metrics.  Bars, metrics and the fact hold one row per
+pair-day or coin-day, so they are partitioned by month (``month`` =
+``yyyy-MM``): few files, and an incremental refresh replaces whole months.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from tickmart.operators import bars as bars_ops
 from tickmart.operators import dims, fact, metrics, staging
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tickmart.schemas import struct
 
 METRICS_SCHEMA = struct(
@@ -63,27 +66,39 @@ class Layout:
         return self.path("marts", name)
 
 
-def _day(col: str):
-    return F.date_format(F.col(col), "yyyy-MM-dd")
+def month_of(col: str):
+    """The ``yyyy-MM`` month partition value of a date column."""
+    return F.date_format(F.col(col), "yyyy-MM")
 
 
-def write_by_day(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> None:
+def write_by_month(df: DataFrame, path: str, date_col: str) -> None:
+    """Write ``df`` partitioned by the month of ``date_col``, replacing only
+    the months present in ``df``."""
     (
-        df.withColumn("dt", _day(date_col))
-        .hint("rebalance", "dt")
-        .write.mode(mode)
+        df.withColumn("month", month_of(date_col))
+        .hint("rebalance", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
+        .partitionBy("month")
         .parquet(path)
     )
 
 
-def read_metrics(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.schema(METRICS_SCHEMA).parquet(layout.metrics).select(*METRICS_SCHEMA.names)
+def _read_monthly(spark: SparkSession, path: str, schema: StructType, months=None) -> DataFrame:
+    with_month = StructType([*schema.fields, StructField("month", StringType(), True)])
+    df = spark.read.schema(with_month).parquet(path)
+    if months is not None:
+        df = df.where(months)
+    return df.select(*schema.names)
+
+
+def read_metrics(spark: SparkSession, layout: Layout, months=None) -> DataFrame:
+    """The written metrics; ``months`` is an optional filter on ``month``."""
+    return _read_monthly(spark, layout.metrics, METRICS_SCHEMA, months)
 
 
 def read_fact(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(layout.fact).select(*FACT_SCHEMA.names)
+    return _read_monthly(spark, layout.fact, FACT_SCHEMA)
 
 
 def read_mart(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
@@ -117,16 +132,16 @@ def star_schema_refresh(
     stg_s.createOrReplaceTempView("stg_sentiment")
 
     bars = bars_ops.daily_ohlcv(stg_t)
-    write_by_day(bars, layout.bars, "trade_date")
-    written_bars = spark.read.parquet(layout.bars).drop("dt")
-    write_by_day(metrics.coin_daily_metrics(stg_m, written_bars, pair_map), layout.metrics, "market_date")
+    write_by_month(bars, layout.bars, "trade_date")
+    written_bars = spark.read.parquet(layout.bars).drop("month")
+    write_by_month(metrics.coin_daily_metrics(stg_m, written_bars, pair_map), layout.metrics, "market_date")
     m = read_metrics(spark, layout)
 
     dim_coin_from_metrics(m).write.mode("overwrite").parquet(layout.mart("dim_coin"))
     dims.dim_date(spark, start, end).write.mode("overwrite").parquet(layout.mart("dim_date"))
     dims.dim_sentiment(stg_s).write.mode("overwrite").parquet(layout.mart("dim_sentiment"))
     f = fact.fact_trades(m, stg_s, start, end, loaded_at, keep_market_date=True)
-    write_by_day(f, layout.fact, "market_date")
+    write_by_month(f, layout.fact, "market_date")
     return layout
 
 
@@ -136,7 +151,7 @@ def models_of(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
         "stg_markets": spark.table("stg_markets"),
         "stg_sentiment": spark.table("stg_sentiment"),
         "stg_trades": spark.table("stg_trades"),
-        "daily_ohlcv": spark.read.parquet(layout.bars).drop("dt"),
+        "daily_ohlcv": spark.read.parquet(layout.bars).drop("month"),
         "coin_daily_metrics": read_metrics(spark, layout),
         "dim_coin": read_mart(spark, layout, "dim_coin"),
         "dim_date": read_mart(spark, layout, "dim_date"),

@@ -28,7 +28,7 @@ from tickmart.sources.messages import (
     rejected_messages,
     ticks_from_classified,
 )
-from tickmart.sources.storage import read_or_empty
+from tickmart.sources.storage import partition_filter, read_or_empty
 from tickmart.streaming.merge import merge_latest, rewrite_partitions, with_trade_day
 
 # Landing log layout: sequence number, the nine tick columns, and the
@@ -50,10 +50,11 @@ BAR_TICKS = schemas.struct(
     "seq bigint, symbol string, trade_id bigint, price double, quantity double, trade_time_ms bigint, dt string"
 )
 
-# Daily bars table.
+# Daily bars table, partitioned by month: it holds one row per pair-day,
+# so month folders stay small while keeping the file count low.
 DAILY_BARS = schemas.struct(
     "symbol string, trade_date date, open_price double, high_price double, low_price double, "
-    "close_price double, volume_usd double, trade_count bigint, vwap double, dt string"
+    "close_price double, volume_usd double, trade_count bigint, vwap double, dt string, month string"
 )
 
 # Distinct valid messages behind the hourly counts.
@@ -222,7 +223,13 @@ def _bars(ticks: DataFrame) -> DataFrame:
         volume.alias("volume_usd"),
         F.count(F.lit(1)).alias("trade_count"),
         F.try_divide(volume, F.sum("quantity")).alias("vwap"),
-    ).select("symbol", F.col("dt").cast("date").alias("trade_date"), *DAILY_BARS.names[2:9], "dt")
+    ).select(
+        "symbol",
+        F.col("dt").cast("date").alias("trade_date"),
+        *DAILY_BARS.names[2:9],
+        "dt",
+        F.substring("dt", 1, 7).alias("month"),
+    )
 
 
 def start_daily_bars(
@@ -233,24 +240,38 @@ def start_daily_bars(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Daily bars of every pair, maintained per micro-batch: ticks are
-    upserted (latest ``seq`` per pair and trade id), then the bars of the
-    touched days are recomputed from the stored ticks of those days."""
+    """Daily bars of every pair, maintained per micro-batch.
+
+    Ticks are upserted into a day-partitioned store (latest ``seq`` per pair
+    and trade id).  The merge returns every stored tick of the touched days,
+    from which their bars are recomputed; the month partitions of the bar
+    table holding those days are rewritten with the new bars and the
+    untouched days' bars kept.
+    """
     ticks = _valid_all_pairs(messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = with_trade_day(batch).select(*BAR_TICKS.names)
-        touched = merge_latest(spark, rows, tick_store, BAR_TICKS, ["symbol", "trade_id"], ["dt"])
-        days = read_or_empty(spark, tick_store, BAR_TICKS).join(touched, ["dt"], "left_semi")
-        rewrite_partitions(_bars(days.where(F.col("price") > 0)), bars_table, ["dt"])
+        touched, merged = merge_latest(spark, rows, tick_store, BAR_TICKS, ["symbol", "trade_id"], ["dt"])
+        fresh = _bars(merged.where(F.col("price") > 0))
+        months = touched.select(F.substring("dt", 1, 7).alias("month"))
+        prune = partition_filter(months, ["month"])
+        if prune is None:
+            return
+        kept = (
+            read_or_empty(spark, bars_table, DAILY_BARS)
+            .where(prune)
+            .join(touched, ["dt"], "left_anti")
+        )
+        rewrite_partitions(kept.unionByName(fresh), bars_table, ["month"])
 
     writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
 def read_daily_bars(spark: SparkSession, bars_table: str) -> DataFrame:
-    return read_or_empty(spark, bars_table, DAILY_BARS).drop("dt")
+    return read_or_empty(spark, bars_table, DAILY_BARS).drop("dt", "month")
 
 
 def start_hourly_counts(

@@ -35,24 +35,21 @@ def merge_latest(
     keys: Sequence[str],
     partitions: Sequence[str],
     order: Sequence[str] = ("seq",),
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Upsert ``batch`` into ``table``: per key the row with the greatest
-    ``order`` wins.  Returns the touched partition values."""
+    ``order`` wins.  Returns the touched partition values and the merged
+    rows of those partitions (checkpointed, so callers can reuse them)."""
     work_root(spark)
     cols = schema.names
     newest = latest_per_key(batch.select(*cols), keys, order)
     touched = newest.select(*partitions).distinct().checkpoint(eager=True)
     prune = partition_filter(touched, list(partitions))
     if prune is None:
-        return touched
+        return touched, newest
     stored = read_or_empty(spark, table, schema).where(prune).join(touched, list(partitions), "left_semi")
     merged = latest_per_key(stored.unionByName(newest), keys, order).checkpoint(eager=True)
     write_partitions(merged, table, partitions)
-    return touched
-
-
-def touched_values(touched: DataFrame, column: str) -> DataFrame:
-    return touched.select(column).distinct()
+    return touched, merged
 
 
 def rewrite_partitions(df: DataFrame, table: str, partitions: Sequence[str]) -> None:
@@ -61,10 +58,6 @@ def rewrite_partitions(df: DataFrame, table: str, partitions: Sequence[str]) ->
     write_partitions(df.checkpoint(eager=True), table, partitions)
 
 
-def has_rows(df: DataFrame) -> bool:
-    return bool(df.limit(1).count())
-
-
 def with_trade_day(df: DataFrame) -> DataFrame:
     """Adds ``dt``, the UTC trade date of ``trade_time_ms`` as text."""
     return df.withColumn("dt", F.date_format(F.timestamp_millis("trade_time_ms"), "yyyy-MM-dd"))
