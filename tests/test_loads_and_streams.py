@@ -109,3 +109,26 @@ def test_ingest_restart_with_nothing_new_changes_nothing(spark):
     assert run() == first
     assert [(r[1], r[3]) for r in first] == [(1, 3.0)]
     assert jobs.read_rejects(spark, folders["rejects"]).where(F.col("reason") == "not_object").count() == 1
+
+
+def test_quality_gate_reports_every_declared_check(spark):
+    from tickmart.plans import quality, refresh
+
+    assert quality.declared_check_count() == 52
+    rows = [snapshot("a", "2024-01-01", 1.0, "t1"), snapshot("a", "2024-01-02", 1.0, "t1")]
+    markets = spark.createDataFrame(rows, schemas.RAW_MARKETS).withColumn(
+        "market_cap_usd", F.when(F.col("ingested_date") == "2024-01-02", None).otherwise(F.col("market_cap_usd"))
+    )
+    # A label outside the five the index publishes, made up for the test.
+    sentiment = spark.createDataFrame(
+        [("2024-01-01", 50, "Greedy", "2024-01-01T00:00:00+00:00", "x")], schemas.RAW_SENTIMENT
+    )
+    ticks = spark.createDataFrame([tick(1, "BTCUSDT", "2024-01-01")], schemas.RAW_TRADES)
+    layout = refresh.star_schema_refresh(spark, ticks, markets, sentiment, fresh_folder(spark, "star"))
+    result = quality.quality_gate(spark, refresh.models_of(spark, layout), fresh_folder(spark, "quality"))
+    report = {(r.model, r.column_name, r.check_name): r.failures for r in result.report.collect()}
+    assert len(report) == 52
+    assert not result.passed
+    assert report[("stg_markets", "market_cap_usd", "not_null")] == 1
+    assert report[("stg_sentiment", "classification", "accepted_values")] == 1
+    assert report[("fact_trades", "coin_key", "relationships")] == 0

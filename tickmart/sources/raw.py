@@ -201,7 +201,8 @@ def read_raw_trades(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def warn_missing_pairs(audit: DataFrame, pairs: Sequence[str]) -> DataFrame:
-    """Requested pairs with no landed rows: a warning, the others still load."""
+    """Requested pairs with no landed rows: a warning, the others still load.
+    One row per requested pair at most, so callers may collect it."""
     wanted = audit.sparkSession.createDataFrame([(p.strip().upper(),) for p in pairs], "load_symbol string")
     return wanted.join(audit.select("load_symbol").distinct(), ["load_symbol"], "left_anti").select(
         F.col("load_symbol").alias("symbol"), F.lit("no landed rows").alias("warning")
