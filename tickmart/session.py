@@ -3,9 +3,10 @@
 The library never picks a machine-local folder on a cluster: scratch output
 (landing folders, raw tables written by a job run, streaming checkpoints) goes
 under the shared folder the session names in ``spark.checkpoint.dir``.  Only
-when that setting is missing (a laptop or a unit test) does
-:func:`work_root` fall back to a fresh temporary folder and register it as the
-checkpoint folder, so that later ``DataFrame.checkpoint()`` calls work too.
+when that setting is missing and Spark runs in local mode (a laptop or a unit
+test) does :func:`work_root` fall back to a fresh temporary folder and
+register it as the checkpoint folder; on a cluster a missing setting is an
+error.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for this session's job output and stream checkpoints."""
     root = _configured_checkpoint_dir(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs write their tables and stream checkpoints under it"
+            )
         root = tempfile.mkdtemp(prefix="tickmart-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
