@@ -132,3 +132,19 @@ def test_quality_gate_reports_every_declared_check(spark):
     assert report[("stg_markets", "market_cap_usd", "not_null")] == 1
     assert report[("stg_sentiment", "classification", "accepted_values")] == 1
     assert report[("fact_trades", "coin_key", "relationships")] == 0
+
+
+def test_landing_trigger_without_new_messages_writes_nothing(spark):
+    import glob
+
+    log = fresh_folder(spark, "log")
+    spool_message_log(spark.createDataFrame([message(1, 1, 1.0), message(2, 2, 1.0)], schemas.TRADE_MESSAGES), log, 1)
+    folder, ck = fresh_folder(spark, "landing"), fresh_folder(spark, "ck")
+    jobs.start_landing(read_message_stream(spark, log), folder, ck).awaitTermination()
+    files = sorted(glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    jobs.start_landing(read_message_stream(spark, log), folder, ck).awaitTermination()
+    assert sorted(glob.glob(f"{folder}/**/*.parquet", recursive=True)) == files
+    landed = jobs.read_landing_log(spark, folder).collect()
+    assert sorted((r.seq, r.symbol, r.dt, r.hour) for r in landed) == [
+        (1, "BTCUSDT", "2024-01-15", 0), (2, "BTCUSDT", "2024-01-15", 0)
+    ]
