@@ -274,18 +274,46 @@ def read_daily_bars(spark: SparkSession, bars_table: str) -> DataFrame:
     return read_or_empty(spark, bars_table, DAILY_BARS).drop("dt", "month")
 
 
+# Hourly counts table, partitioned by month like the bars.
+HOURLY_COUNTS = StructType(
+    [
+        StructField("symbol", StringType(), True),
+        StructField("hour_start", TimestampType(), True),
+        StructField("ticks", schemas.RAW_TRADES["trade_id"].dataType, True),
+        StructField("messages", schemas.RAW_TRADES["trade_id"].dataType, True),
+        StructField("dt", StringType(), True),
+        StructField("month", StringType(), True),
+    ]
+)
+
+
+def _hour_counts(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("symbol", "hour_start", "dt").agg(
+        F.countDistinct("trade_id").alias("ticks"), F.count(F.lit(1)).alias("messages")
+    ).select(*HOURLY_COUNTS.names[:4], "dt", F.substring("dt", 1, 7).alias("month"))
+
+
 def start_hourly_counts(
     messages: DataFrame,
     store: str,
+    counts_table: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep every valid message once (by ``seq``) with its pair, trade hour
-    and trade id, day-partitioned; counts are read from this store."""
+    """Distinct ticks and valid messages per pair and trade hour, maintained
+    per micro-batch.
+
+    Every valid message is kept once (by ``seq``) with its pair, trade hour
+    and trade id in a day-partitioned store; a replayed batch therefore
+    counts nothing twice.  The merge returns the stored messages of the
+    touched days, whose hourly counts replace the old ones in the month
+    partitions of the counts table.
+    """
     ticks = _valid_all_pairs(messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = with_trade_day(batch).select(
             "seq",
             "symbol",
@@ -293,19 +321,20 @@ def start_hourly_counts(
             "trade_id",
             "dt",
         )
-        merge_latest(batch.sparkSession, rows, store, HOUR_MESSAGES, ["seq"], ["dt"], order=["seq"])
+        touched, merged = merge_latest(spark, rows, store, HOUR_MESSAGES, ["seq"], ["dt"], order=["seq"])
+        prune = partition_filter(touched.select(F.substring("dt", 1, 7).alias("month")), ["month"])
+        if prune is None:
+            return
+        kept = read_or_empty(spark, counts_table, HOURLY_COUNTS).where(prune).join(touched, ["dt"], "left_anti")
+        rewrite_partitions(kept.unionByName(_hour_counts(merged)), counts_table, ["month"])
 
     writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
-def hourly_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Distinct trade ids and valid messages per pair and trade hour."""
-    return (
-        read_or_empty(spark, store, HOUR_MESSAGES)
-        .groupBy("symbol", "hour_start")
-        .agg(F.countDistinct("trade_id").alias("ticks"), F.count(F.lit(1)).alias("messages"))
-    )
+def hourly_counts(spark: SparkSession, counts_table: str) -> DataFrame:
+    """The maintained hourly counts."""
+    return read_or_empty(spark, counts_table, HOURLY_COUNTS).drop("dt", "month")
 
 
 def latest_copies(ticks: DataFrame) -> DataFrame:
