@@ -178,3 +178,16 @@ def test_star_outside_calendar_is_dropped(spark):
                       spark.createDataFrame([], schemas.RAW_SENTIMENT))
     f = star.fact_trades.collect()
     assert len(f) == 1 and f[0].rolling_7d_avg_price == pytest.approx(1.5) and f[0].sentiment_key is None
+
+
+def test_group_row_number_splits_a_hot_group(spark):
+    from tickmart.operators.ranking import group_row_number
+
+    # One group holds most rows; numbering must match a plain window.
+    rows = [("hot", i, f"c{i:04d}") for i in range(3000)] + [("cold", i % 7, f"d{i}") for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, v int, k string")
+    got = group_row_number(df, "g", [F.desc("v"), F.asc("k")], "rn", partitions=6)
+    from pyspark.sql import Window
+
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), F.asc("k"))))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.operators.fact import FACT_MEASURES
+from tickmart.operators.ranking import group_row_number
 
 # Tickers shown by the price and volume reports.
 DEFAULT_REPORT_SYMBOLS = ("BTC", "ETH", "SOL")
@@ -127,24 +128,23 @@ def market_cap_share_by_day(stg_markets: DataFrame) -> DataFrame:
     """Each coin's share of the tracked market cap on every snapshot day,
     with its rank on that day (largest first, ties by coin id).
 
-    Day totals are one row per day, so they are broadcast back.  The rank
-    window is partitioned by day over coin-day rows: a day holds at most one
-    row per coin.
+    Day totals are aggregated map-side and are one row per day, so they are
+    broadcast back.  The rank uses a distributed sort, so even a day holding
+    most of the rows is ranked across many tasks.
     """
     rows = stg_markets.where(F.col("market_cap_usd").isNotNull()).select(
         "market_date", "coin_id", "market_cap_usd"
     )
     totals = rows.groupBy("market_date").agg(F.sum("market_cap_usd").alias("total_cap"))
-    w = Window.partitionBy("market_date").orderBy(F.desc("market_cap_usd"), F.asc("coin_id"))
-    return (
-        rows.join(F.broadcast(totals), ["market_date"], "inner")
-        .select(
-            "market_date",
-            "coin_id",
-            "market_cap_usd",
-            share_pct(F.col("market_cap_usd"), F.col("total_cap")).alias("pct_of_day"),
-            F.row_number().over(w).alias("day_rank"),
-        )
+    ranked = group_row_number(
+        rows, "market_date", [F.desc("market_cap_usd"), F.asc("coin_id")], "day_rank"
+    )
+    return ranked.join(F.broadcast(totals), ["market_date"], "inner").select(
+        "market_date",
+        "coin_id",
+        "market_cap_usd",
+        share_pct(F.col("market_cap_usd"), F.col("total_cap")).alias("pct_of_day"),
+        "day_rank",
     )
 
 
