@@ -191,3 +191,17 @@ def test_group_row_number_splits_a_hot_group(spark):
 
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), F.asc("k"))))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_conform_converts_without_loss_or_fails(spark):
+    ok = spark.createDataFrame([(1.0, "5", 3)], "market_cap_usd double, market_cap_rank string, extra int")
+    row = raw.conform(ok, schemas.RAW_MARKETS).first()
+    assert (row.market_cap_usd, row.market_cap_rank, row.coin_id) == (1, 5, None)
+    assert raw.conform(ok, schemas.RAW_MARKETS).columns == schemas.RAW_MARKET_COLUMNS
+    for bad in ([(1.5, "5", 3)], [(1e30, "5", 3)], [(1.0, "x", 3)]):
+        df = spark.createDataFrame(bad, "market_cap_usd double, market_cap_rank string, extra int")
+        with pytest.raises(Exception, match="without loss"):
+            raw.conform(df, schemas.RAW_MARKETS).collect()
+    big = spark.createDataFrame([(2**62 + 1,)], "current_price_usd bigint")
+    with pytest.raises(Exception, match="without loss"):
+        raw.conform(big, schemas.RAW_MARKETS).collect()

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
-    StringType,
-    StructField,
     DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
     LongType,
     ShortType,
+    StringType,
+    StructField,
     StructType,
 )
 
@@ -48,15 +48,23 @@ def _conform_column(df: DataFrame, name: str, target) -> Column:
     col = F.col(name)
     if source == target:
         return col.alias(name)
-    converted = col.cast(target)
-    if isinstance(target, _INTEGRAL) and isinstance(source, _FRACTIONAL):
-        lossless = col.isNull() | (col == F.floor(col))
-    elif isinstance(target, _INTEGRAL) or isinstance(target, _FRACTIONAL):
-        lossless = col.isNull() | col.try_cast(target).isNotNull()
+    converted = col.try_cast(target)
+    numeric_source = isinstance(source, _INTEGRAL + _FRACTIONAL)
+    if isinstance(target, _INTEGRAL) and numeric_source:
+        # Whole, in range, and unchanged when converted back.
+        lossless = converted.isNotNull() & (converted.cast(source) == col)
+    elif isinstance(target, _FRACTIONAL) and isinstance(source, _INTEGRAL):
+        # Large whole numbers may not be exact as doubles.
+        lossless = converted.isNotNull() & (converted.cast(source) == col)
     else:
-        lossless = col.isNull() | converted.isNotNull()
+        lossless = converted.isNotNull()
     message = F.concat(F.lit(f"cannot convert {name} without loss: "), col.cast("string"))
-    return F.when(lossless, converted).otherwise(F.raise_error(message).cast(target)).alias(name)
+    return (
+        F.when(col.isNull(), F.lit(None).cast(target))
+        .when(lossless, converted)
+        .otherwise(F.raise_error(message).cast(target))
+        .alias(name)
+    )
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
