@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from tickmart import schemas
-from tickmart.operators.dedup import latest_per_key
 from tickmart.sources.messages import (
     DEFAULT_PAIRS,
     classify_messages,
@@ -335,8 +334,3 @@ def start_hourly_counts(
 def hourly_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     """The maintained hourly counts."""
     return read_or_empty(spark, counts_table, HOURLY_COUNTS).drop("dt", "month")
-
-
-def latest_copies(ticks: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_id): the copy with the greatest ``seq``."""
-    return latest_per_key(ticks, ["symbol", "trade_id"], ["seq"])
