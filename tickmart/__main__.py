@@ -1,7 +1,9 @@
 """Run one job over a data folder and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/tickmart \\
-        -m tickmart daily_ohlcv /data/feeds /data/out/daily_ohlcv
+    zip -r tickmart.zip tickmart
+    spark-submit --py-files tickmart.zip \\
+        --conf spark.checkpoint.dir=hdfs:///shared/tickmart \\
+        tickmart/__main__.py daily_ohlcv /data/feeds /data/out/daily_ohlcv
 
 or ``python -m tickmart JOB DATA_DIR OUTPUT`` for a local session.
 ``--list`` prints the job names.
