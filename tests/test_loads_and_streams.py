@@ -148,3 +148,47 @@ def test_landing_trigger_without_new_messages_writes_nothing(spark):
     assert sorted((r.seq, r.symbol, r.dt, r.hour) for r in landed) == [
         (1, "BTCUSDT", "2024-01-15", 0), (2, "BTCUSDT", "2024-01-15", 0)
     ]
+
+
+def test_incremental_refresh_rewrites_only_affected_months(spark, data_root):
+    import glob
+    import os as _os
+
+    from tickmart.plans import incremental, model_jobs, refresh
+    from tickmart.sources import tables
+
+    data_dir = _os.path.join(data_root, "sf0.01")
+    trades = tables.trade_ticks(spark, data_dir)
+    markets = tables.market_snapshots(spark, data_dir)
+    sentiment = tables.sentiment_readings(spark, data_dir)
+    split = "2024-10-01"
+
+    def early(df):
+        return df.where(F.col("ingested_at") < split)
+
+    def late(df):
+        return df.where(~(F.col("ingested_at") < split))
+
+    layout = refresh.star_schema_refresh(
+        spark, early(trades), early(markets), early(sentiment), fresh_folder(spark, "star"),
+        loaded_at=model_jobs.LOADED_AT,
+    )
+
+    def files(month):
+        return {
+            (p, _os.path.getmtime(p))
+            for p in glob.glob(f"{layout.fact}/month={month}/*.parquet") + glob.glob(f"{layout.metrics}/month={month}/*.parquet")
+        }
+
+    before = {m: files(m) for m in ("2024-02", "2024-05", "2024-07")}
+    days = incremental.incremental_fact_refresh(
+        spark, layout, trades, markets, sentiment, late(trades), late(markets), late(sentiment),
+        loaded_at=model_jobs.LOADED_AT,
+    )
+    changed_months = {r.market_date.strftime("%Y-%m") for r in days.collect()}
+    assert changed_months and not changed_months & set(before)
+    assert {m: files(m) for m in before} == before
+    full = refresh.star_schema_refresh(
+        spark, trades, markets, sentiment, fresh_folder(spark, "star"), loaded_at=model_jobs.LOADED_AT
+    )
+    assert sorted(refresh.read_fact(spark, layout).collect()) == sorted(refresh.read_fact(spark, full).collect())
