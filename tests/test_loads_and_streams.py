@@ -192,3 +192,20 @@ def test_incremental_refresh_rewrites_only_affected_months(spark, data_root):
         spark, trades, markets, sentiment, fresh_folder(spark, "star"), loaded_at=model_jobs.LOADED_AT
     )
     assert sorted(refresh.read_fact(spark, layout).collect()) == sorted(refresh.read_fact(spark, full).collect())
+
+
+def test_write_once_landing_counts_skipped_captures_and_keeps_first(spark):
+    from tickmart.plans import ingest
+
+    t0 = dt.datetime(2024, 1, 1, 1, 0, 0)
+    # Captures made up for the test: two of one day, one of another.
+    caps = [(1, "2024-01-01", t0, "usd", 20, "[]"), (2, "2024-01-01", t0 + dt.timedelta(hours=1), "usd", 20, "[]"),
+            (3, "2024-01-02", t0, "usd", 20, "[]")]
+    folder = fresh_folder(spark, "landing-payloads")
+    run = ingest.landing_write_once(spark, spark.createDataFrame(caps, schemas.MARKET_PAYLOADS), folder)
+    assert run.skipped_captures == 1
+    assert sorted((r.run_date, r.payload_id) for r in run.landed.collect()) == [("2024-01-01", 1), ("2024-01-02", 3)]
+    later = [(4, "2024-01-01", t0 - dt.timedelta(hours=5), "usd", 20, "[]")]
+    again = ingest.landing_write_once(spark, spark.createDataFrame(later, schemas.MARKET_PAYLOADS), folder)
+    assert again.skipped_captures == 1
+    assert sorted((r.run_date, r.payload_id) for r in again.landed.collect()) == [("2024-01-01", 1), ("2024-01-02", 3)]

@@ -35,6 +35,11 @@ class IngestRun:
     failures: DataFrame  # run dates with no usable capture, and why
     audit: DataFrame  # per-day load decision of the raw table
 
+    def write_reports(self, folder: str) -> None:
+        """Write the failed run dates and the load audit under ``folder``."""
+        self.failures.write.mode("overwrite").parquet(f"{folder}/failures")
+        self.audit.write.mode("overwrite").parquet(f"{folder}/load_audit")
+
 
 def _earliest(df: DataFrame, flag: str) -> DataFrame:
     """Per run date, the earliest capture (``captured_at``, then id) among
@@ -128,15 +133,28 @@ def sentiment_ingest(
     return IngestRun(landed=landed, failures=failures, audit=audit)
 
 
-def landing_write_once(spark: SparkSession, payloads: DataFrame, folder: str) -> DataFrame:
+@dataclass
+class LandOnceRun:
+    """Result of a write-once landing: every landed run date and the number
+    of captures this run did not land."""
+
+    landed: DataFrame
+    skipped_captures: int
+
+
+def landing_write_once(spark: SparkSession, payloads: DataFrame, folder: str) -> LandOnceRun:
     """Land each run date's earliest capture as it was received, once.
 
     A run date already in ``folder`` (from this or an earlier run) is
-    skipped.  Returns one row per landed run date with the capture that won.
+    skipped, and so is every later capture of a run date.  Returns one row
+    per landed run date with the capture that won, and the skipped count.
     """
     cols = schemas.MARKET_PAYLOADS.names
-    winners = _earliest(payloads.select("run_date", "captured_at", "payload_id", F.lit(True).alias("all")), "all")
+    stamps = payloads.select("run_date", "captured_at", "payload_id", F.lit(True).alias("all"))
+    winners = _earliest(stamps, "all")
     first = payloads.join(winners, ["run_date", "payload_id"], "left_semi").select(*cols)
-    _land_once(spark, first, "run_date", folder)
+    newly = _land_once(spark, first, "run_date", folder)
+    total = payloads.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    written = newly.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     landed = read_or_empty(spark, folder, schemas.MARKET_PAYLOADS)
-    return landed.select("run_date", "payload_id", "captured_at")
+    return LandOnceRun(landed=landed.select("run_date", "payload_id", "captured_at"), skipped_captures=total - written)
