@@ -209,3 +209,11 @@ def test_write_once_landing_counts_skipped_captures_and_keeps_first(spark):
     again = ingest.landing_write_once(spark, spark.createDataFrame(later, schemas.MARKET_PAYLOADS), folder)
     assert again.skipped_captures == 1
     assert sorted((r.run_date, r.payload_id) for r in again.landed.collect()) == [("2024-01-01", 1), ("2024-01-02", 3)]
+
+
+def test_rebuild_counts_rows_without_trade_id(spark):
+    rows = [tick(1, "BTCUSDT", "2024-01-01"), tick(1, " btcusdt", "2024-01-01", 2.0), tick(None, "BTCUSDT", "2024-01-01")]
+    table = fresh_folder(spark, "rebuilt")
+    dropped = raw.raw_trades_rebuild(spark, spark.createDataFrame(rows, schemas.RAW_TRADES), table)
+    assert dropped == 1
+    assert [(r.symbol, r.trade_id, r.price) for r in raw.read_raw_trades(spark, table).collect()] == [("BTCUSDT", 1, 2.0)]
