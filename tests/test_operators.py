@@ -205,3 +205,12 @@ def test_conform_converts_without_loss_or_fails(spark):
     big = spark.createDataFrame([(2**62 + 1,)], "current_price_usd bigint")
     with pytest.raises(Exception, match="without loss"):
         raw.conform(big, schemas.RAW_MARKETS).collect()
+
+
+def test_malformed_sentiment_record_does_not_hide_the_others(spark):
+    # Envelope made up for the test, with one record that is not an object.
+    body = '{"data":[7,{"value":"40","value_classification":"Fear","timestamp":"1705276800"}]}'
+    df = spark.createDataFrame([(1, "2024-01-15", dt.datetime(2024, 1, 15, 1), body)], schemas.SENTIMENT_PAYLOADS)
+    got = [(r.pos, r.value) for r in payloads.sentiment_decode(df).collect()]
+    assert sorted(got, key=lambda x: x[0]) == [(0, None), (1, "40")]
+    assert payloads.sentiment_pick_date(df).first().picked_pos == 1
