@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import near_copies, packing, personal, templates, toxicity
+from tickmart.llm import language, near_copies, packing, personal, repeats, templates, topk, toxicity
 from tickmart.session import table_path, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -66,3 +66,25 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document: counts, and spans in code points."""
     return personal.with_spans(_table(spark, data_dir, "documents").select("doc_id", "text"), personal.train()).drop("text")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur more than once."""
+    cut = repeats.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    documents = _table(spark, data_dir, "documents")
+    net = language.train(documents, _fold(4) != 2)
+    named = language.with_language(documents.select("doc_id", "text"), net)
+    return named.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings").where("embedding is not null")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return topk.top_k(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
