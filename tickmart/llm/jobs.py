@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import language, near_copies, packing, personal, repeats, templates, topk, toxicity
+from tickmart.llm import fingerprints, language, near_copies, packing, personal, repeats, templates, topk, toxicity
 from tickmart.session import table_path, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -88,3 +88,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return topk.top_k(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with those of edited and of neighbouring texts."""
+    return fingerprints.compare_with_next(_table(spark, data_dir, "documents"))
