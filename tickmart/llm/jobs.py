@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import fingerprints, language, near_copies, packing, personal, repeats, templates, topk, toxicity
+from tickmart.llm import bpe, fingerprints, language, near_copies, packing, personal, repeats, templates, topk, toxicity
 from tickmart.session import table_path, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -93,3 +93,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with those of edited and of neighbouring texts."""
     return fingerprints.compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document under a public multilingual vocabulary."""
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), encoding="ascii") as f:
+        tokens = bpe.read_ranks(f.readlines())
+    return bpe.with_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), tokens).drop("text")
