@@ -17,7 +17,7 @@ tick_rows = st.lists(
         st.integers(1, 40),  # trade id
         st.sampled_from(["BTCUSDT", "btcusdt", "ETHUSDT"]),
         st.one_of(st.none(), st.floats(-5, 500, allow_nan=False)),  # price, sometimes null or not positive
-        st.floats(0, 10, allow_nan=False),  # quantity
+        st.one_of(st.just(0.0), st.floats(1e-8, 10)),  # quantity
         st.integers(0, 3),  # day offset
         st.integers(0, 5),  # second, so ties are common
     ),

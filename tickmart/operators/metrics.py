@@ -41,11 +41,13 @@ def mapped_bars(bars: DataFrame, pair_map: Mapping[str, str] | None = None) -> D
     """Bars of the mapped pairs, keyed by coin id and market date; other
     pairs are dropped.
 
-    The result has at most one row per mapped pair and day, a bound set by
-    the pair-map parameter and the date span, so it is broadcast.
+    The pair filter comes first: the pair is a grouping key of the bars, so
+    Spark moves it below their aggregation and other pairs' ticks are never
+    sorted or shuffled.
     """
     pair_map = DEFAULT_PAIR_MAP if pair_map is None else pair_map
     mapping = pair_map_frame(bars.sparkSession, pair_map)
+    bars = bars.where(F.col("symbol").isin(list(pair_map)))
     return bars.join(F.broadcast(mapping), bars["symbol"] == mapping["pair"], "inner").select(
         mapping["coin_id"],
         bars["trade_date"].alias("market_date"),
@@ -62,7 +64,7 @@ def market_tick_join(
     relationship check lists those).
     """
     mb = mapped_bars(bars, pair_map).withColumn("has_bar", F.lit(True))
-    return stg_markets.join(F.broadcast(mb), ["coin_id", "market_date"], "left").withColumn(
+    return stg_markets.join(mb, ["coin_id", "market_date"], "left").withColumn(
         "has_bar", F.coalesce(F.col("has_bar"), F.lit(False))
     )
 

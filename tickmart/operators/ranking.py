@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.session import work_root
+
 _PID = "__piece"
 
 
@@ -32,7 +34,9 @@ def group_row_number(
     by ``order`` (which must make the order total)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn(_PID, F.spark_partition_id())
+    work_root(spark)
+    # The range bounds come from a sample, so the rows are dealt once, written, and read for both steps.
+    ranged = df.repartitionByRange(n, F.col(group), *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(_PID, group).orderBy(*order))
     )

@@ -77,12 +77,14 @@ def report_price_vs_rolling_avg(star: DataFrame, symbol: str = DEFAULT_ROLLING_S
 
 
 def share_pct(part, total, digits: int = 1):
-    """``100 * part / total`` in exact decimals, rounded half up, as double."""
-    ratio = F.try_divide(
-        part.cast("decimal(38,0)") * F.lit(100).cast("decimal(38,0)"),
-        total.cast("decimal(38,0)"),
-    )
-    return F.round(ratio, digits).cast("double")
+    """``100 * part / total`` rounded half up, as double; null for a total of 0.
+
+    Rounds once, by adding half a unit before a whole-number division.
+    """
+    scale = 10**digits
+    whole = F.nullif(total.cast("decimal(27,0)"), F.lit(0))
+    halves = part.cast("decimal(27,0)") * F.lit(200 * scale).cast("decimal(9,0)") + whole
+    return F.call_function("div", halves, whole * F.lit(2).cast("decimal(1,0)")).cast("double") / scale
 
 
 def latest_fact_day(star: DataFrame) -> DataFrame:

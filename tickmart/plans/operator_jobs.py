@@ -136,9 +136,10 @@ def rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin-day's percentage of its day's total market cap."""
-    return reports.market_cap_share_by_day(model_jobs.stg_markets(spark, data_dir)).select(
-        "market_date", "coin_id", "pct_of_day"
-    )
+    rows = model_jobs.stg_markets(spark, data_dir).where("market_cap_usd is not null")
+    totals = rows.groupBy("market_date").agg(F.sum("market_cap_usd").alias("total_cap"))
+    share = reports.share_pct(F.col("market_cap_usd"), F.col("total_cap")).alias("pct_of_day")
+    return rows.join(F.broadcast(totals), "market_date").select("market_date", "coin_id", share)
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
