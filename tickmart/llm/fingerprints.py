@@ -95,7 +95,9 @@ def following(ids: DataFrame) -> DataFrame:
 
     def level(rows: DataFrame, above: int) -> DataFrame:
         own = Window.partitionBy("block").orderBy(F.desc("key"))
-        found = rows.withColumn("block", F.shiftright("key", _ID_BLOCK_BITS)).withColumn("next_id", F.lead("top").over(own))
+        # the last level has one row for each 2**32 ids, so one task takes them all
+        block = F.shiftright("key", _ID_BLOCK_BITS) if above else F.lit(0)
+        found = rows.withColumn("block", block).withColumn("next_id", F.lead("top").over(own))
         if not above:
             return found.select("key", F.coalesce("next_id", F.lit(largest)).alias("next_id"))
         later = level(found.groupBy(F.col("block").alias("key")).agg(F.max("top").alias("top")), above - 1)
