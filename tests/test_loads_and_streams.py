@@ -217,3 +217,20 @@ def test_rebuild_counts_rows_without_trade_id(spark):
     dropped = raw.raw_trades_rebuild(spark, spark.createDataFrame(rows, schemas.RAW_TRADES), table)
     assert dropped == 1
     assert [(r.symbol, r.trade_id, r.price) for r in raw.read_raw_trades(spark, table).collect()] == [("BTCUSDT", 1, 2.0)]
+
+
+def test_full_rebuild_replaces_every_table(spark, data_root):
+    import datetime as dt
+
+    from tickmart.plans import refresh
+    from tickmart.session import fresh_folder
+    from tickmart.sources import tables
+
+    folder = f"{data_root}/sf0.001"
+    ticks, coins, mood = (f(spark, folder) for f in (tables.trade_ticks, tables.market_snapshots, tables.sentiment_readings))
+    root, stamp = fresh_folder(spark, "star"), dt.datetime(2025, 1, 1)
+    refresh.star_schema_refresh(spark, ticks, coins, mood, root, loaded_at=stamp)
+    again = refresh.star_schema_refresh(spark, ticks.limit(0), coins, mood, root, end=dt.date(2024, 6, 30), loaded_at=stamp)
+    fresh = refresh.star_schema_refresh(spark, ticks.limit(0), coins, mood, fresh_folder(spark, "star"), end=dt.date(2024, 6, 30), loaded_at=stamp)
+    assert refresh.read_bars(spark, again).isEmpty()
+    assert sorted(refresh.read_fact(spark, again).collect(), key=str) == sorted(refresh.read_fact(spark, fresh).collect(), key=str)

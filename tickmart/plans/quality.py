@@ -110,8 +110,8 @@ def evaluate(models: dict[str, DataFrame]) -> tuple[DataFrame, dict[tuple[str, s
 
 
 def quality_gate(spark: SparkSession, models: dict[str, DataFrame], out_folder: str) -> GateResult:
-    """Evaluate every check, write the report and each failing check's
-    offending rows, and tell whether the run passed.
+    """Evaluate every check, write the report, each failing check's offending
+    rows and the run's status, and tell whether the run passed.
 
     The report has one row per declared check (a bounded list), so it is
     brought to the driver to decide which offending-row sets to write.
@@ -128,6 +128,8 @@ def quality_gate(spark: SparkSession, models: dict[str, DataFrame], out_folder:
         offending[key].write.mode("overwrite").parquet(
             f"{out_folder}/offending/{model}/{check}/{col.replace(',', '__')}"
         )
+    status = spark.createDataFrame([("failed" if failing else "passed", len(failing))], "status string, failing_checks int")
+    status.write.mode("overwrite").parquet(f"{out_folder}/status")
     return GateResult(report=written, passed=not failing)
 
 

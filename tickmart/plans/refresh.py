@@ -3,8 +3,8 @@ each layer to its own folder.
 
 Layout under the output root:
 
-* ``staging`` — temp views ``stg_trades``, ``stg_markets``, ``stg_sentiment``
-  (views, as they are cheap to recompute and read once per build);
+* staging — ``stg_trades``, ``stg_markets`` and ``stg_sentiment`` stay unwritten
+  frames of the build that made them, as they are cheap to recompute;
 * ``intermediate/daily_ohlcv``, ``intermediate/coin_daily_metrics``;
 * ``marts/dim_coin``, ``marts/dim_date``, ``marts/dim_sentiment``,
   ``marts/fact_trades``.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,10 @@ METRICS_SCHEMA = struct(
     "low_price double, close_price double, volume_usd double, market_cap_usd bigint, trade_count bigint, "
     "vwap double, rolling_7d_avg_price double"
 )
+BARS_SCHEMA = struct(
+    "symbol string, trade_date date, open_price double, high_price double, low_price double, close_price double, "
+    "volume_usd double, trade_count bigint, vwap double"
+)
 FACT_SCHEMA = struct(
     "trade_id string, date_key string, coin_key string, sentiment_key string, open_price double, "
     "high_price double, low_price double, close_price double, volume_usd double, market_cap_usd bigint, "
@@ -45,7 +49,10 @@ FACT_SCHEMA = struct(
 
 @dataclass
 class Layout:
+    """Where a build's tables are, and the staging frames it was made from."""
+
     root: str
+    staged: dict[str, DataFrame] = field(default_factory=dict)
 
     def path(self, layer: str, model: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{model}"
@@ -71,14 +78,14 @@ def month_of(col: str):
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def write_by_month(df: DataFrame, path: str, date_col: str) -> None:
-    """Write ``df`` partitioned by the month of ``date_col``, replacing only
-    the months present in ``df``."""
+def write_by_month(df: DataFrame, path: str, date_col: str, whole: bool = False) -> None:
+    """Write ``df`` partitioned by the month of ``date_col``, replacing the
+    ``whole`` table or only the months present in ``df``."""
     (
         df.withColumn("month", month_of(date_col))
         .hint("rebalance", "month")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("month")
         .parquet(path)
     )
@@ -92,6 +99,10 @@ def _read_monthly(spark: SparkSession, path: str, schema: StructType, months=Non
     return df.select(*schema.names)
 
 
+def read_bars(spark: SparkSession, layout: Layout) -> DataFrame:
+    return _read_monthly(spark, layout.bars, BARS_SCHEMA)
+
+
 def read_metrics(spark: SparkSession, layout: Layout, months=None) -> DataFrame:
     """The written metrics; ``months`` is an optional filter on ``month``."""
     return _read_monthly(spark, layout.metrics, METRICS_SCHEMA, months)
@@ -123,35 +134,30 @@ def star_schema_refresh(
     pair_map: Mapping[str, str] | None = None,
 ) -> Layout:
     """Rebuild and write every model; returns where they were written."""
-    layout = Layout(out_root)
     stg_t = staging.stg_trades(raw_trades)
     stg_m = staging.stg_markets(raw_markets)
     stg_s = staging.stg_sentiment(raw_sentiment)
-    stg_t.createOrReplaceTempView("stg_trades")
-    stg_m.createOrReplaceTempView("stg_markets")
-    stg_s.createOrReplaceTempView("stg_sentiment")
+    layout = Layout(out_root, {"stg_markets": stg_m, "stg_sentiment": stg_s, "stg_trades": stg_t})
 
     bars = bars_ops.daily_ohlcv(stg_t)
-    write_by_month(bars, layout.bars, "trade_date")
-    written_bars = spark.read.parquet(layout.bars).drop("month")
-    write_by_month(metrics.coin_daily_metrics(stg_m, written_bars, pair_map), layout.metrics, "market_date")
+    write_by_month(bars, layout.bars, "trade_date", whole=True)
+    found = metrics.coin_daily_metrics(stg_m, read_bars(spark, layout), pair_map)
+    write_by_month(found, layout.metrics, "market_date", whole=True)
     m = read_metrics(spark, layout)
 
     dim_coin_from_metrics(m).write.mode("overwrite").parquet(layout.mart("dim_coin"))
     dims.dim_date(spark, start, end).write.mode("overwrite").parquet(layout.mart("dim_date"))
     dims.dim_sentiment(stg_s).write.mode("overwrite").parquet(layout.mart("dim_sentiment"))
     f = fact.fact_trades(m, stg_s, start, end, loaded_at, keep_market_date=True)
-    write_by_month(f, layout.fact, "market_date")
+    write_by_month(f, layout.fact, "market_date", whole=True)
     return layout
 
 
 def models_of(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Every model of a written build, by name (staging from the views)."""
+    """Every model of a written build, by name with its staging frames."""
     return {
-        "stg_markets": spark.table("stg_markets"),
-        "stg_sentiment": spark.table("stg_sentiment"),
-        "stg_trades": spark.table("stg_trades"),
-        "daily_ohlcv": spark.read.parquet(layout.bars).drop("month"),
+        **layout.staged,
+        "daily_ohlcv": read_bars(spark, layout),
         "coin_daily_metrics": read_metrics(spark, layout),
         "dim_coin": read_mart(spark, layout, "dim_coin"),
         "dim_date": read_mart(spark, layout, "dim_date"),
