@@ -11,6 +11,7 @@ has no earlier match.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -63,22 +64,30 @@ def _ranks(data: np.ndarray, match: int) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k : k + len(data)]
-    length = 8
-
-    def rank(keys: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
-        ordered = keys[order]
-        out = np.empty(len(keys), np.uint64)
-        out[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]])).astype(np.uint64)
-        return out
-
-    ranks = rank(key)
-    while length < match:
-        # the second half may overlap the first, as the overlap is equal wherever the first half is
+    # a rank is the place of the first of its equals in suffix order, so places that differ already keep theirs
+    order = np.argsort(key)
+    ranks, open_places, length = np.empty(len(key), np.uint64), np.arange(len(key)), 8
+    old = np.zeros(len(key), np.uint64)
+    ordered = key[order]
+    while True:
+        fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        group = np.concatenate([[True], old[1:] != old[:-1]])
+        at = np.arange(len(order))
+        first, start = np.maximum.accumulate(np.where(fresh, at, 0)), np.maximum.accumulate(np.where(group, at, 0))
+        places = open_places[order]
+        ranks[places] = old + (first - start).astype(np.uint64)
+        if length == match:
+            return ranks
+        alone = fresh & np.append(fresh[1:], True)
+        open_places = places[~alone]
+        # the second part may overlap the first, as the overlap is equal wherever the first part is
         step = min(length, match - length)
-        ranks = rank((ranks << np.uint64(32)) | np.concatenate([ranks[step:], np.zeros(min(step, len(ranks)), np.uint64)]))
         length += step
-    return ranks
+        after = np.where(open_places + step < len(ranks), ranks[np.minimum(open_places + step, len(ranks) - 1)], np.uint64(0))
+        keys = (ranks[open_places] << np.uint64(32)) | after
+        order = np.argsort(keys)
+        ordered = keys[order]
+        old = ordered >> np.uint64(32)
 
 
 def _matches(slices: list[bytes], match: int) -> list[tuple[list[int], list[int]]]:
@@ -134,9 +143,12 @@ def repeated_windows(documents: DataFrame, match: int = MATCH_BYTES, keep_first:
         size = 0
 
         def flush() -> pd.DataFrame:
-            held.sort(key=lambda r: r[2])
-            found = _matches([r[1] for r in held], match)
-            return pd.DataFrame([(r[2][0], r[2][1], r[3], *f) for r, f in zip(held, found)], columns=["first_key", "first_at", "slice_key", "elsewhere", "earlier"])
+            # a stretch that shares its anchor with no other has no match elsewhere
+            sharing = Counter(r[0] for r in held)
+            own = sorted((r for r in held if sharing[r[0]] > 1), key=lambda r: r[2])
+            rest = [r for r in held if sharing[r[0]] == 1]
+            found = [*(_matches([r[1] for r in own], match) if own else []), *(([], []) for _ in rest)]
+            return pd.DataFrame([(r[2][0], r[2][1], r[3], *f) for r, f in zip(own + rest, found)], columns=["first_key", "first_at", "slice_key", "elsewhere", "earlier"])
 
         for frame in frames:
             for row in zip(frame.anchor, frame.slice, zip(frame.first_key, frame.first_at), frame.slice_key):
@@ -149,6 +161,9 @@ def repeated_windows(documents: DataFrame, match: int = MATCH_BYTES, keep_first:
             yield flush()
 
     anchors = documents.select("row_key", "text").mapInPandas(gathered, "row_key string, first long, last long, anchor long")
+    spark, folder = documents.sparkSession, fresh_folder(documents.sparkSession, "repeats")
+    anchors.write.parquet(f"{folder}/anchors")
+    anchors = spark.read.parquet(f"{folder}/anchors")
     recurring = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = anchors.join(recurring, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("places"))
     sliced = (
@@ -156,9 +171,8 @@ def repeated_windows(documents: DataFrame, match: int = MATCH_BYTES, keep_first:
         .select("row_key", "p.first", "p.last", "p.anchor", F.expr(f"substring(data, int(p.first) + 1, int(p.last - p.first) + {match})").alias("slice"))
         .withColumn("slice_key", F.md5("slice"))
     )
-    folder = fresh_folder(documents.sparkSession, "repeats")
-    sliced.write.parquet(folder)
-    sliced = documents.sparkSession.read.parquet(folder)
+    sliced.write.parquet(f"{folder}/stretches")
+    sliced = spark.read.parquet(f"{folder}/stretches")
     order = F.struct("row_key", "first")
     classes = sliced.groupBy("slice_key").agg(F.min(order).alias("head"), F.count("*").alias("n"))
     heads = sliced.join(classes.select("slice_key", F.col("head.row_key").alias("row_key"), F.col("head.first").alias("first")), ["slice_key", "row_key", "first"])
