@@ -31,7 +31,7 @@ PATTERN = regex.compile(
 _SPACES_TOGETHER = regex.compile(r"\p{White_Space}{2}|^\p{White_Space}|\p{White_Space}$|\x00")
 
 SAMPLED_TEXTS = 20_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 _SLOT_BITS, _GROUP_BITS = 18, 15
 _NEVER = -1
 
@@ -145,8 +145,9 @@ def with_tokens(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
 
     common = sample.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(REMEMBERED_WORDS)
     common = common.repartition(spark.sparkContext.defaultParallelism).select("word", encode_words(F.col("word"), tokens).alias("ids"))
-    known = common.select("word", F.array_join("ids", ",").alias("ids")).toPandas()
-    shared = spark.sparkContext.broadcast(dict(zip(known.word, known.ids)))
+    known = common.select("word", F.array_join("ids", ",").alias("ids")).toArrow()
+    shared = spark.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in known.columns))))
+    del known
     columns = own.columns
     names = [*columns, "n_tokens", "ids_sha256", "decoded_sha256"]
     schema = StructType([*own.schema.fields, *(StructField(c, k) for c, k in zip(names[-3:], (LongType(), StringType(), StringType())))])
