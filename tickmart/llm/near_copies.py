@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 SAMPLES = 12
 SAMPLE_SHINGLES = 3
 #: Expected size of the blocks that a group of texts is dealt into.
-BLOCK_TEXTS = 5
+BLOCK_TEXTS = 8
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
