@@ -112,8 +112,8 @@ def _longest_increasing(values: np.ndarray) -> int:
     return len(tails)
 
 
-def _links(texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """Links ``a, b`` between the keys of different texts at least ``similarity`` alike."""
+def _links(texts: DataFrame, similarity: float, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` between the keys of different texts at least ``similarity`` alike, and the ``root`` of each linked ``copy``."""
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -157,14 +157,27 @@ def _links(texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame
         .select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct()
     )
     links = alike(pairs).checkpoint()
-    roots = components(links).withColumnRenamed("node", "copy")
+    roots = components(links).withColumnRenamed("node", "copy").checkpoint()
     dealt = (
         banded.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
         .withColumn("part", F.pmod(F.xxhash64("k", "copy"), F.ceil(F.col("n") / BLOCK_TEXTS)))
     )
     one, two = (dealt.select("k", "sample", "part", F.col("copy").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     apart = one.join(two, ["k", "sample", "part"]).where("a < b and root_a != root_b").select("a", "b").distinct()
-    return links.union(alike(apart)).distinct()
+    late = alike(apart).checkpoint()
+    return links.union(late), _joined(roots, late)
+
+
+def _joined(roots: DataFrame, late: DataFrame) -> DataFrame:
+    """The roots after more links: only the classes that these join are worked out anew."""
+    ends = late.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
+    known = roots.join(ends, "copy", "full").select("copy", F.coalesce("root", "copy").alias("root")).checkpoint()
+    between = late
+    for end in "ab":
+        between = between.join(known.select(F.col("copy").alias(end), F.col("root").alias(f"root_{end}")), end)
+    merged = components(between.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    tops = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return known.join(tops, "root", "left").select("copy", F.coalesce("top", "root").alias("root"))
 
 
 def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -177,9 +190,9 @@ def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_w
     two names are replaced.
     """
     keyed = documents.drop("class_id", "n_links").withColumn("copy_key", copy_key())
-    links = _links(keyed.where("copy_key is not null").select("copy_key", "text"), similarity, shingle_words).checkpoint()
+    links, roots = _links(keyed.where("copy_key is not null").select("copy_key", "text"), similarity, shingle_words)
     counts = links.select(F.explode(F.array("a", "b")).alias("copy_key")).groupBy("copy_key").agg(F.count("*").alias("n_links"))
-    roots = components(links).select(F.col("node").alias("copy_key"), "root").join(counts, "copy_key")
+    roots = roots.withColumnRenamed("copy", "copy_key").join(counts, "copy_key")
     firsts = keyed.where("copy_key is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first_id")).join(roots, "copy_key", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "copy_key")).checkpoint()
     classes = firsts.groupBy("root").agg(F.min("first_id").alias("class_id"))
