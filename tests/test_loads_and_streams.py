@@ -94,6 +94,46 @@ def test_upsert_equals_single_batch_for_any_split(spark):
     }
 
 
+DAY_MS = 86_400_000
+# Messages made up for the test: trade 1 is replayed with a time one day later,
+# and the only price of trade 2 is replaced by zero.
+REPLAYS = [message(1, 1, 1.0), message(2, 2, 5.0, symbol="ETHUSDT"), message(3, 3, 2.0),
+           message(4, 1, 4.0, ms=1705276899000 + DAY_MS), message(5, 2, 0.0, symbol="ETHUSDT")]
+
+
+def test_replays_on_another_day_replace_earlier_copies_for_any_split(spark):
+    one, two, five = (run_upsert(spark, REPLAYS, n) for n in (1, 2, 5))
+    assert one == two == five
+    assert {(r[0], r[1]) for r in one} == {(3, 3), (4, 1), (5, 2)}
+
+
+def test_bars_follow_replays_for_any_split(spark):
+    def bars(files):
+        log, ticks = fresh_folder(spark, "log"), fresh_folder(spark, "bar-ticks")
+        spool_message_log(spark.createDataFrame(REPLAYS, schemas.TRADE_MESSAGES), log, files)
+        jobs.start_daily_bars(read_message_stream(spark, log), ticks, fresh_folder(spark, "ck")).awaitTermination()
+        return sorted((r.symbol, str(r.trade_date), r.open_price, r.trade_count) for r in jobs.read_daily_bars(spark, ticks).collect())
+
+    expected = [("BTCUSDT", "2024-01-15", 2.0, 1), ("BTCUSDT", "2024-01-16", 4.0, 1)]
+    assert bars(1) == bars(2) == bars(5) == expected
+
+
+def test_replayed_batch_and_compaction_leave_the_same_rows(spark):
+    from tickmart.streaming import batchlog
+
+    schema = jobs.BAR_TICKS
+    rows = [[(1, "A", 1, 1.0, 1.0, 0, "1970-01-01"), (2, "A", 2, 1.0, 1.0, 0, "1970-01-01")], [(3, "A", 1, 2.0, 1.0, DAY_MS, "1970-01-02")]]
+    log, small = fresh_folder(spark, "log"), fresh_folder(spark, "log")
+    for batch_id in (0, 1, 1, 0):
+        batchlog.append_batch(spark.createDataFrame(rows[batch_id], schema), batch_id, log, schema, jobs.TICK_KEYS, ["dt"])
+    kept = sorted(batchlog.read_latest(spark, log, schema, jobs.TICK_KEYS).collect())
+    assert [r.seq for r in kept] == [2, 3]
+    assert spark.read.parquet(log).count() == 3
+    batchlog.compact(spark, log, small, schema, jobs.TICK_KEYS, ["dt"])
+    assert sorted(batchlog.read_latest(spark, small, schema, jobs.TICK_KEYS).collect()) == kept
+    assert spark.read.parquet(small).count() == 2
+
+
 def test_ingest_restart_with_nothing_new_changes_nothing(spark):
     rows = [message(1, 1, 1.0), message(2, 1, 3.0), (3, dt.datetime(2024, 1, 15), "[1]")]
     log = fresh_folder(spark, "log")

@@ -3,8 +3,8 @@ hourly counts.
 
 Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off.  Writes are either the exactly-once file sink
-or ``foreachBatch`` merges that are idempotent per batch (see
-:mod:`tickmart.streaming.merge`), so a batch replayed after a failure
+or ``foreachBatch`` writes into folders of the batch's own (see
+:mod:`tickmart.streaming.batchlog`), so a batch replayed after a failure
 leaves the same tables.  No watermark is used: a late tick of any age still
 lands, replaces its earlier copy and updates its day.
 """
@@ -27,8 +27,8 @@ from tickmart.sources.messages import (
     rejected_messages,
     ticks_from_classified,
 )
-from tickmart.sources.storage import partition_filter, read_or_empty
-from tickmart.streaming.merge import merge_latest, rewrite_partitions, with_trade_day
+from tickmart.sources.storage import read_or_empty
+from tickmart.streaming.batchlog import append_batch, read_latest, with_trade_day
 
 # Landing log layout: sequence number, the nine tick columns, and the
 # symbol, trade date and trade hour buckets.
@@ -40,23 +40,18 @@ LANDING_LOG = StructType(
     ]
 )
 
-# Upserted tick table: one row per (symbol, trade_id), partitioned by
-# symbol and trade date.
+# A trade's identity: ids are numbered per pair.
+TICK_KEYS = ["symbol", "trade_id"]
+
+# Log of upserted ticks, partitioned by symbol, trade date and batch.
 UPSERTED = StructType([*schemas.SEQ_TICKS.fields, StructField("dt", StringType(), True)])
 
-# Deduplicated tick store behind the streaming daily bars.
+# Tick log behind the streaming daily bars.
 BAR_TICKS = schemas.struct(
     "seq bigint, symbol string, trade_id bigint, price double, quantity double, trade_time_ms bigint, dt string"
 )
 
-# Daily bars table, partitioned by month: it holds one row per pair-day,
-# so month folders stay small while keeping the file count low.
-DAILY_BARS = schemas.struct(
-    "symbol string, trade_date date, open_price double, high_price double, low_price double, "
-    "close_price double, volume_usd double, trade_count bigint, vwap double, dt string, month string"
-)
-
-# Distinct valid messages behind the hourly counts.
+# Log of valid messages behind the hourly counts.
 HOUR_MESSAGES = StructType(
     [
         StructField("seq", schemas.TRADE_MESSAGES["seq"].dataType, True),
@@ -115,14 +110,12 @@ def read_landing_log(spark: SparkSession, landing_folder: str) -> DataFrame:
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return read_or_empty(spark, table, UPSERTED)
+    """The upserted ticks: one row per (symbol, trade_id), the greatest ``seq``."""
+    return read_latest(spark, table, UPSERTED, TICK_KEYS)
 
 
-def merge_ticks(spark: SparkSession, ticks: DataFrame, table: str) -> None:
-    """Upsert ticks into the (symbol, trade date) partitioned tick table,
-    keeping the greatest ``seq`` per (symbol, trade_id)."""
-    merge_latest(spark, with_trade_day(ticks).select(*UPSERTED.names), table, UPSERTED,
-                 ["symbol", "trade_id"], ["symbol", "dt"])
+def _upsert(ticks: DataFrame, batch_id: int, table: str) -> None:
+    append_batch(with_trade_day(ticks), batch_id, table, UPSERTED, TICK_KEYS, ["symbol", "dt"])
 
 
 def start_upsert(
@@ -136,10 +129,10 @@ def start_upsert(
     """Merge every micro-batch of valid pair ticks into the tick table."""
     ticks = keep_pairs(ticks_from_classified(classify_messages(messages)), pairs)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_ticks(batch.sparkSession, batch, table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _upsert(batch, batch_id, table)
 
-    writer = ticks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
@@ -149,10 +142,10 @@ def load_landed(spark: SparkSession, landing_folder: str, table: str, checkpoint
     run reads only new files; a run with nothing new changes nothing."""
     stream = spark.readStream.schema(LANDING_LOG).parquet(landing_folder)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_ticks(batch.sparkSession, batch.select(*schemas.SEQ_TICKS.names), table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _upsert(batch.select(*schemas.SEQ_TICKS.names), batch_id, table)
 
-    q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -170,15 +163,13 @@ def start_ingest(
     reject output, valid pair ticks land by symbol, day and hour, and the
     tick table is upserted.
 
-    Each output is written idempotently for its batch id: rejects and
-    landed files sit under a ``batch=`` partition that a replay overwrites,
-    and the upsert is a keyed merge.  Restarting after a stop at any point
-    therefore ends with the same tables as an uninterrupted run.
+    Each output is written under a ``batch=`` partition that only a replay of
+    the same batch replaces.  Restarting after a stop at any point therefore
+    ends with the same tables as an uninterrupted run.
     """
     wanted = sorted({p.strip().upper() for p in pairs})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         classified = classify_messages(batch).persist()
         try:
             (
@@ -199,7 +190,7 @@ def start_ingest(
                 .partitionBy("symbol", "dt", "hour", "batch")
                 .parquet(landing_folder)
             )
-            merge_ticks(spark, ticks, table)
+            _upsert(ticks, batch_id, table)
         finally:
             classified.unpersist()
 
@@ -225,112 +216,63 @@ def _bars(ticks: DataFrame) -> DataFrame:
     ).select(
         "symbol",
         F.col("dt").cast("date").alias("trade_date"),
-        *DAILY_BARS.names[2:9],
-        "dt",
-        F.substring("dt", 1, 7).alias("month"),
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        "volume_usd",
+        "trade_count",
+        "vwap",
     )
 
 
 def start_daily_bars(
     messages: DataFrame,
-    tick_store: str,
-    bars_table: str,
+    tick_log: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Daily bars of every pair, maintained per micro-batch.
-
-    Ticks are upserted into a day-partitioned store (latest ``seq`` per pair
-    and trade id).  The merge returns every stored tick of the touched days,
-    from which their bars are recomputed; the month partitions of the bar
-    table holding those days are rewritten with the new bars and the
-    untouched days' bars kept.
-    """
-    ticks = _valid_all_pairs(messages)
+    """Keep the tick log behind the daily bars of every pair up to date."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_trade_day(batch).select(*BAR_TICKS.names)
-        touched, merged = merge_latest(spark, rows, tick_store, BAR_TICKS, ["symbol", "trade_id"], ["dt"])
-        fresh = _bars(merged.where(F.col("price") > 0))
-        months = touched.select(F.substring("dt", 1, 7).alias("month"))
-        prune = partition_filter(months, ["month"])
-        if prune is None:
-            return
-        kept = (
-            read_or_empty(spark, bars_table, DAILY_BARS)
-            .where(prune)
-            .join(touched, ["dt"], "left_anti")
-        )
-        rewrite_partitions(kept.unionByName(fresh), bars_table, ["month"])
-
-    writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now, processing_time)
+        append_batch(with_trade_day(batch), batch_id, tick_log, BAR_TICKS, TICK_KEYS, ["dt"])
 
+    writer = _valid_all_pairs(messages).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, processing_time)
 
-def read_daily_bars(spark: SparkSession, bars_table: str) -> DataFrame:
-    return read_or_empty(spark, bars_table, DAILY_BARS).drop("dt", "month")
 
+def read_daily_bars(spark: SparkSession, tick_log: str) -> DataFrame:
+    """Daily bars of all ticks that have arrived.
 
-# Hourly counts table, partitioned by month like the bars.
-HOURLY_COUNTS = StructType(
-    [
-        StructField("symbol", StringType(), True),
-        StructField("hour_start", TimestampType(), True),
-        StructField("ticks", schemas.RAW_TRADES["trade_id"].dataType, True),
-        StructField("messages", schemas.RAW_TRADES["trade_id"].dataType, True),
-        StructField("dt", StringType(), True),
-        StructField("month", StringType(), True),
-    ]
-)
-
-
-def _hour_counts(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("symbol", "hour_start", "dt").agg(
-        F.countDistinct("trade_id").alias("ticks"), F.count(F.lit(1)).alias("messages")
-    ).select(*HOURLY_COUNTS.names[:4], "dt", F.substring("dt", 1, 7).alias("month"))
+    A replay can move a trade to another day or take a day's last valid price
+    away.  Bars are therefore aggregated from each trade's latest copy on
+    reading, so no bar outlives its ticks.
+    """
+    return _bars(read_latest(spark, tick_log, BAR_TICKS, TICK_KEYS).where(F.col("price") > 0))
 
 
 def start_hourly_counts(
     messages: DataFrame,
-    store: str,
-    counts_table: str,
+    message_log: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Distinct ticks and valid messages per pair and trade hour, maintained
-    per micro-batch.
-
-    Every valid message is kept once (by ``seq``) with its pair, trade hour
-    and trade id in a day-partitioned store; a replayed batch therefore
-    counts nothing twice.  The merge returns the stored messages of the
-    touched days, whose hourly counts replace the old ones in the month
-    partitions of the counts table.
-    """
-    ticks = _valid_all_pairs(messages)
+    """Log the pair, trade hour and trade id of every valid message."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_trade_day(batch).select(
-            "seq",
-            "symbol",
-            F.date_trunc("hour", F.timestamp_millis("trade_time_ms")).alias("hour_start"),
-            "trade_id",
-            "dt",
-        )
-        touched, merged = merge_latest(spark, rows, store, HOUR_MESSAGES, ["seq"], ["dt"], order=["seq"])
-        prune = partition_filter(touched.select(F.substring("dt", 1, 7).alias("month")), ["month"])
-        if prune is None:
-            return
-        kept = read_or_empty(spark, counts_table, HOURLY_COUNTS).where(prune).join(touched, ["dt"], "left_anti")
-        rewrite_partitions(kept.unionByName(_hour_counts(merged)), counts_table, ["month"])
-
-    writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        hour = F.date_trunc("hour", F.timestamp_millis("trade_time_ms"))
+        append_batch(with_trade_day(batch).withColumn("hour_start", hour), batch_id, message_log, HOUR_MESSAGES, ["seq"], ["dt"])
+
+    writer = _valid_all_pairs(messages).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
-def hourly_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """The maintained hourly counts."""
-    return read_or_empty(spark, counts_table, HOURLY_COUNTS).drop("dt", "month")
+def hourly_counts(spark: SparkSession, message_log: str) -> DataFrame:
+    """Distinct ticks and valid messages per pair and trade hour; a message counts once."""
+    per_trade = (
+        read_latest(spark, message_log, HOUR_MESSAGES, ["seq"])
+        .groupBy("symbol", "hour_start", "trade_id").agg(F.count(F.lit(1)).alias("messages"))
+    )
+    return per_trade.groupBy("symbol", "hour_start").agg(F.count("trade_id").alias("ticks"), F.sum("messages").alias("messages"))
