@@ -217,6 +217,15 @@ def warn_missing_pairs(audit: DataFrame, pairs: Sequence[str]) -> DataFrame:
     )
 
 
+def with_empty_pair_days(audit: DataFrame, requested: DataFrame) -> DataFrame:
+    """Add the ``requested`` pair-days without landed rows to a tick load's audit, as ``empty``."""
+    missing = requested.join(audit, TRADE_LOAD_KEYS, "left_anti")
+    zero = F.lit(0).cast("bigint")
+    return audit.unionByName(
+        missing.select(*TRADE_LOAD_KEYS, F.lit("empty").alias("status"), zero.alias("landed_rows"), zero.alias("loaded_rows"))
+    )
+
+
 def load_audit(
     requested_days: DataFrame, landed_counts: DataFrame, existing_days: DataFrame, source: str
 ) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with ``schema``; an empty frame when the folder
@@ -32,6 +36,13 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
             raise
 
 
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to the new folder ``folder`` and read it back."""
+    df.write.parquet(folder)
+    log.info("wrote %s", folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def partition_filter(values: DataFrame, columns: list[str]):
     """A filter on partition columns that keeps only the given partitions.
 
