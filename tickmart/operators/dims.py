@@ -53,9 +53,22 @@ def dim_date(
     spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
     """Calendar dimension keyed by the MD5 of ``yyyy-MM-dd``."""
-    d = calendar_dates(spark, start, end)
+    return _with_attributes(calendar_dates(spark, start, end))
+
+
+def fact_calendar(
+    stg_markets: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """The calendar dimension from ``start`` to the latest staged coin-day not
+    after ``end``, which is the latest day that has facts; empty without any."""
+    last = stg_markets.where(F.col("market_date") <= F.lit(end)).agg(F.max("market_date").alias("last"))
+    days = F.when(F.col("last") >= F.lit(start), F.sequence(F.lit(start), F.col("last")))
+    return _with_attributes(last.select(F.explode(days).alias("full_date")))
+
+
+def _with_attributes(dates: DataFrame) -> DataFrame:
     attrs = calendar_attributes("full_date")
-    return d.select(
+    return dates.select(
         surrogate_key("full_date").alias("date_key"),
         "full_date",
         *[c.alias(n) for n, c in attrs.items()],

@@ -84,6 +84,27 @@ def market_tick_join_report(
     )
 
 
+def daily_bar_sources(
+    stg_markets: DataFrame, stg_trades: DataFrame, pair_map: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Whether each staged coin-day's prices come from ticks or from its snapshot.
+
+    ``tick_missing`` marks the days of a coin with a trading pair on which no
+    tick of that pair was staged.
+    """
+    pair_map = DEFAULT_PAIR_MAP if pair_map is None else pair_map
+    pair_of = F.create_map(*[F.lit(x) for pair, coin in pair_map.items() for x in (coin, pair)])
+    counts = stg_trades.groupBy("symbol", "trade_date").agg(F.count(F.lit(1)).alias("trade_count"))
+    return market_tick_join(stg_markets, counts, pair_map).select(
+        "coin_id",
+        "market_date",
+        pair_of[F.col("coin_id")].alias("tick_pair"),
+        F.when(F.col("has_bar"), "ticks").otherwise("snapshot").alias("price_source"),
+        F.coalesce("trade_count", F.lit(0).cast("bigint")).alias("trade_count"),
+        (F.col("coin_id").isin(list(pair_map.values())) & ~F.col("has_bar")).alias("tick_missing"),
+    )
+
+
 def with_rolling_mean(metrics: DataFrame) -> DataFrame:
     """Mean close of the current and six preceding rows of the coin.
 

@@ -91,9 +91,13 @@ def dim_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension for the default calendar."""
-    use_utc(spark)
-    return dims.dim_date(spark)
+    """The calendar dimension up to the latest day that has facts."""
+    return dims.fact_calendar(_stg_markets(spark, data_dir))
+
+
+def daily_bar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each coin-day is priced from ticks or a snapshot, and where ticks are missing."""
+    return metrics.daily_bar_sources(_stg_markets(spark, data_dir), _stg_trades(spark, data_dir))
 
 
 def fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
