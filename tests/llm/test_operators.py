@@ -177,6 +177,16 @@ def test_recurring_lines_go_and_copies_stay(documents):
     assert cleaned == {0: own[0], 1: own[1], 2: texts[2], 3: texts[3], 4: None, 5: "", 6: texts[6]}
 
 
+def test_copies_lose_lines_that_other_documents_share(documents):
+    notice = "This notice from site 123 belongs to every page of ours"
+    own = [prose(30 + i, 60) for i in range(4)]
+    reworded = " ".join("other" if i % 8 == 3 else w for i, w in enumerate(own[1].split()))
+    short = "only these words here"
+    texts = [f"{own[0]}\n{notice}"] * 2 + [f"{notice}\n{own[1]}", f"{notice}\n{reworded}", f"{notice}\n{short}", own[2]]
+    cleaned = {r.doc_id: r.text for r in templates.drop_recurring_lines(documents(texts)).collect()}
+    assert cleaned == {0: own[0], 1: own[0], 2: own[1], 3: reworded, 4: short, 5: own[2]}
+
+
 def test_personal_data_spans():
     tagger = personal.train()
     text = "é mail ann@example.com or +1 (212) 555-0147, host 10.0.0.300 and 10.0.0.30; ring (212) 555-0199 today"

@@ -3,8 +3,11 @@
 A line is split into tokens; tokens with digits are variable fields.  The
 number of tokens and the first tokens lead to a leaf of the tree, which holds
 templates.  A line joins the first template that it agrees with at enough
-places, and places where they differ become variable.  A template found in two
-or more documents is boilerplate.
+places, and places where they differ become variable.
+
+Documents that are copies of each other share their lines for that reason
+alone, so they are grouped first.  A template found in two or more groups is
+boilerplate, and its lines go from every document.
 
 The tree grows in two levels: parts of each leaf in parallel, then the parts'
 templates together, so that a leaf with very many lines is no single task's
@@ -20,13 +23,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.llm import words
+from tickmart.llm import near_copies, words
+from tickmart.llm.components import components
 
 LEADING_TOKENS = 2
 LEAF_PARTS = 16
 MEMBERS_PER_ROW = 10_000
 _DIGITS = np.array([48 <= i <= 57 for i in range(256)])
-_LINES = "row_key string, line_no int, line long, leaf long, n_tokens int, n_text_tokens long"
+_LINES = "row_key string, line_no int, line long, leaf long, n_tokens int"
 _TEMPLATES = "leaf long, tokens binary, first_key string, last_key string, members array<long>"
 
 
@@ -42,7 +46,6 @@ def _split(frame: pd.DataFrame, min_tokens: int) -> Iterator[tuple[pd.DataFrame,
     owner = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     lines = [line for t in texts for line in t]
-    totals = np.array([len(t.split()) if isinstance(t, str) else 0 for t in frame.text], np.int64)
     keys = frame.row_key.to_numpy()
     for first, stop, block in words.blocks(lines, words.SPACES, lower=False):
         digits = np.concatenate([[0], np.cumsum(_DIGITS[block.data])])
@@ -60,7 +63,7 @@ def _split(frame: pd.DataFrame, min_tokens: int) -> Iterator[tuple[pd.DataFrame,
         of = owner[first:stop][use]
         out = pd.DataFrame({
             "row_key": keys[of], "line_no": number[first:stop][use].astype(np.int32), "line": (sums[begin + n] - sums[begin]).view(np.int64),
-            "leaf": leaf.view(np.int64), "n_tokens": n.astype(np.int32), "n_text_tokens": totals[of],
+            "leaf": leaf.view(np.int64), "n_tokens": n.astype(np.int32),
         })
         yield out, (h >> np.uint64(32)).astype("<u4"), begin
 
@@ -87,7 +90,7 @@ def _rows(tree: dict) -> Iterator[pd.DataFrame]:
 
 
 def recurring_lines(documents: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """``line``: hashes of all lines whose template occurs in two or more different documents."""
+    """``line, templates``: hashes of all lines with templates that occur in two or more different documents, and these templates."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -112,15 +115,40 @@ def recurring_lines(documents: DataFrame, similarity: float, min_tokens: int) ->
     lines = documents.select("row_key", "text").mapInPandas(read, _TEMPLATES)
     parts = lines.repartition("leaf", F.pmod(F.col("members")[0], F.lit(LEAF_PARTS))).mapInPandas(grow, _TEMPLATES)
     templates = parts.repartition("leaf").mapInPandas(grow, _TEMPLATES)
-    return templates.where("first_key != last_key").select(F.explode("members").alias("line")).distinct()
+    found = templates.where("first_key != last_key").select(F.xxhash64("leaf", "tokens").alias("template"), F.explode("members").alias("line"))
+    return found.groupBy("line").agg(F.sort_array(F.collect_set("template")).alias("templates"))
+
+
+def _copy_groups(documents: DataFrame, lines: DataFrame, copy_share: float) -> DataFrame:
+    """``row_key, copies``: the group of copies of each document that has a recurring line.
+
+    Texts are compared as they are, which finds copies with words put in or
+    left out, and as the templates of their lines, which finds copies with
+    other words in the same places.
+    """
+    # two texts of one length that share this part of each are so much alike by all that either holds
+    similarity = copy_share / (2 - copy_share)
+    unit = F.hex(F.coalesce(F.col("templates")[0], F.col("line")).bitwiseAND(0xFFFFFFFF))
+    recurs = F.col("templates").isNotNull()
+    units = lines.select("row_key", "line_no", unit.alias("unit"), "n_tokens", recurs.alias("recurs")).distinct().groupBy("row_key").agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "unit", "n_tokens"))).alias("units"),
+        F.sum(F.when(F.col("recurs"), F.col("n_tokens"))).alias("n_recurring"), F.sum("n_tokens").alias("n"),
+    )
+    # only recurring lines can agree, so a text with too few of them has no copy by its outline
+    enough = F.col("n_recurring") >= similarity * (F.col("n") - near_copies.SHINGLE_WORDS)
+    text = F.array_join(F.transform("units", lambda x: F.repeat(F.concat(x.unit, F.lit(" ")), x.n_tokens)), "")
+    outline = units.where("n_recurring > 0").select("row_key", F.when(enough, text).alias("outline"))
+    views = documents.select("row_key", "text").join(outline, "row_key").select(F.col("row_key").alias("doc_id"), F.explode(F.array("text", "outline")).alias("text"))
+    alike = near_copies.with_classes(views, similarity).select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
+    return components(alike).select(F.col("node").alias("row_key"), F.col("root").alias("copies"))
 
 
 def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_tokens: int = 3, copy_share: float = 0.7) -> DataFrame:
     """Take boilerplate lines out of ``text`` and count them in ``n_dropped_lines``.
 
-    A document in which recurring lines hold ``copy_share`` of the tokens or
-    more is itself a copy of another document rather than a carrier of
-    boilerplate.  It stays whole, for a near-duplicate operator to judge.
+    A line is boilerplate if its template occurs in two or more documents that
+    are not copies of each other; copies share ``copy_share`` of their text.
+    Lines that only copies share stay, for a near-duplicate operator to judge.
     Lines of fewer than ``min_tokens`` tokens always stay.  Null and empty
     texts, repeated rows and extra columns pass through unchanged; an existing
     ``n_dropped_lines`` is replaced.
@@ -132,13 +160,13 @@ def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_toke
             for lines, _, _ in _split(frame, min_tokens):
                 yield lines
 
-    lines = keyed.select("row_key", "text").mapInPandas(places, _LINES).drop("leaf")
-    hits = lines.join(recurring_lines(keyed, similarity, min_tokens), "line")
-    drops = (
-        hits.dropDuplicates(["row_key", "line_no"]).groupBy("row_key")
-        .agg(F.collect_set("line_no").alias("dropped"), F.sum("n_tokens").alias("n"), F.max("n_text_tokens").alias("total"))
-        .where(F.col("n") < F.lit(copy_share) * F.col("total")).select("row_key", "dropped")
-    )
+    recurring = recurring_lines(keyed, similarity, min_tokens).checkpoint()
+    lines = keyed.select("row_key", "text").mapInPandas(places, _LINES).drop("leaf").join(recurring, "line", "left").checkpoint()
+    hits = lines.where("templates is not null")
+    spread = hits.join(_copy_groups(keyed, lines, copy_share), "row_key").select("copies", F.explode("templates").alias("template"))
+    boilerplate = spread.groupBy("template").agg(F.min("copies").alias("first"), F.max("copies").alias("last")).where("first != last")
+    gone = recurring.select("line", F.explode("templates").alias("template")).join(boilerplate, "template").select("line").distinct()
+    drops = hits.join(gone, "line", "left_semi").groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
     return (
         keyed.join(drops, "row_key", "left")
