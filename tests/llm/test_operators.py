@@ -103,6 +103,13 @@ def test_near_copies_join_a_class(documents):
     assert sorted(r.doc_id for r in near_copies.drop_near_copies(documents(texts)).collect()) == [*range(10), first, first + 5, first + 6]
 
 
+def test_near_copies_are_found_among_many_texts_with_one_passage(documents):
+    passage = prose(40, 440)
+    texts = [f"{passage} {prose(100 + i, 25)} {prose(300 + i + 60 * k, 50)}" for k in (0, 1) for i in range(60)]
+    classes = {r.doc_id: r.class_id for r in near_copies.with_classes(documents(texts)).collect()}
+    assert classes == {i: i % 60 for i in range(120)}
+
+
 def test_repeated_bytes_match_brute_force(documents):
     shared, other = prose(6, 150), prose(7, 90)
     texts = [*ODD, prose(8, 50) + shared + prose(9, 30), shared[:500], other + shared[100:620] + "!", prose(10, 200), other + "?" + other]

@@ -5,17 +5,22 @@ several hash functions picks the few shingles with the smallest values and
 keeps them in text order; two texts agree on such a sample only if they share
 the shingles and their order.  Exact copies are joined first and compared once.
 
-Comparing all texts that agree on a sample would cost the square of a group's
-size.  Instead, each text is compared with two leaders of its group: the text
-that most others agree with, and one picked by hash.  Texts that this leaves
-apart are then compared with each other in small blocks of their groups, dealt
-anew for every hash function.  A comparison aligns two texts' shingles within a
-band wide enough for the similarity asked for.
+Aligning all texts that agree on a sample would cost the square of a group's
+size.  Instead, each text is first compared with two leaders of its group: the
+text that most others agree with, and one picked by hash.  Every pair of a group
+that this leaves in different classes is then compared too, unless the texts'
+lengths or parities prove it unlike: a parity bit tells whether an odd number of
+a text's shingles fall on it, so two texts differ in at least as many shingles
+as in bits.  A comparison aligns two texts' shingles within a band wide enough
+for the similarity asked for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,8 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 12
 SAMPLE_SHINGLES = 3
-#: Expected size of the blocks that a group of texts is dealt into.
-BLOCK_TEXTS = 8
+#: Parity bits of a text, in words of 64.
+PARITY_WORDS = 16
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -90,6 +95,12 @@ def _samples(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit."""
+    n_bits = 64 * PARITY_WORDS
+    return np.packbits((np.bincount(shingles % n_bits, minlength=n_bits) & 1).astype(bool)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shingles that an alignment within the band matches, over all shingles of both texts."""
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -125,8 +136,11 @@ def _links(texts: DataFrame, similarity: float, shingle_words: int) -> tuple[Dat
         for frame in frames:
             for first, stop, block in words.blocks(frame.text):
                 out, begin = _shingles(block, shingle_words)
-                out = (out >> np.uint64(32)).astype("<u4")
-                yield pd.DataFrame({"copy": frame.copy_key.iloc[first:stop].to_numpy(), "shingles": [out[a:b].tobytes() for a, b in zip(begin, begin[1:])]})
+                of_text = np.split((out >> np.uint64(32)).astype("<u4"), begin[1:-1])
+                yield pd.DataFrame({
+                    "copy": frame.copy_key.iloc[first:stop].to_numpy(), "shingles": [x.tobytes() for x in of_text],
+                    "length": np.diff(begin), "parity": [_parity(x) for x in of_text],
+                })
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -138,7 +152,7 @@ def _links(texts: DataFrame, similarity: float, shingle_words: int) -> tuple[Dat
     groups = banded.groupBy("k", "sample").agg(F.count("*").alias("n")).where("n > 1")
     banded = banded.join(groups, ["k", "sample"]).checkpoint()
     shingles = texts.join(banded.select(F.col("copy").alias("copy_key")).distinct(), "copy_key", "left_semi")
-    shingles = shingles.mapInPandas(shingle, "copy string, shingles binary").dropDuplicates(["copy"]).checkpoint()
+    shingles = shingles.mapInPandas(shingle, "copy string, shingles binary, length long, parity array<long>").dropDuplicates(["copy"]).checkpoint()
 
     def alike(pairs: DataFrame) -> DataFrame:
         return (
@@ -158,16 +172,30 @@ def _links(texts: DataFrame, similarity: float, shingle_words: int) -> tuple[Dat
     )
     links = alike(pairs).checkpoint()
     roots = components(links).withColumnRenamed("node", "copy").checkpoint()
-    dealt = (
-        banded.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
-        .withColumn("part", F.pmod(F.xxhash64("k", "copy"), F.ceil(F.col("n") / BLOCK_TEXTS)))
-    )
-    one, two = (dealt.select("k", "sample", "part", F.col("copy").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    apart = one.join(two, ["k", "sample", "part"]).where("a < b and root_a != root_b").select("a", "b").distinct()
+    apart = _apart(ranked.join(roots, "copy", "left").withColumn("root", F.coalesce("root", "copy")), shingles.drop("shingles"), similarity)
     late = alike(apart).checkpoint()
     return links.union(late), _joined(roots, late)
 
 
+def _apart(ranked: DataFrame, measures: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a, b`` that share a group but no class, without those that lengths or parities prove unlike.
+
+    The class of a group's central text, often most of the group, is not
+    paired with itself.
+    """
+    # alike texts are in the same band of lengths or in neighbouring ones
+    band = F.floor(F.log(F.col("length").cast("double")) / (1e-9 - math.log(similarity)))
+    main = ranked.groupBy("k", "sample").agg(F.max(F.struct("agreeing", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    main = main.where("low != high").select("k", "sample", F.col("main.root").alias("main"))
+    placed = ranked.join(main, ["k", "sample"]).withColumn("is_main", F.col("root") == F.col("main")).join(measures.withColumn("band", band), "copy")
+    one, two = (placed.select("k", "sample", "band", F.struct("copy", "root", "is_main", "length", "parity").alias(c)) for c in "xy")
+    two = two.where("not y.is_main").withColumn("band", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))))
+    differing = reduce(add, (F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_WORDS)))
+    most = (1 - similarity) / (1 + similarity) * (F.col("x.length") + F.col("y.length")) + 1e-6
+    pairs = one.join(two, ["k", "sample", "band"]).where("x.root != y.root and (x.is_main or x.copy < y.copy)").where(differing <= most)
+    return pairs.select(F.least("x.copy", "y.copy").alias("a"), F.greatest("x.copy", "y.copy").alias("b")).distinct()
+
+
 def _joined(roots: DataFrame, late: DataFrame) -> DataFrame:
     """The roots after more links: only the classes that these join are worked out anew."""
     ends = late.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
@@ -184,7 +212,8 @@ def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_w
     """Add ``class_id``, the smallest ``doc_id`` among a document's exact and near copies, and ``n_links``.
 
     Classes join everything that a chain of links connects.  ``n_links``
-    counts the different texts that the document's text was found alike to.
+    counts the different texts that the document's text was found alike to; texts
+    that other links already connect are not compared again.
     Texts that are null, empty or blank are copies of nothing: each is in a
     class of its own.  Other columns pass through; existing columns of these
     two names are replaced.
