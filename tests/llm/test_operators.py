@@ -162,6 +162,12 @@ def test_top_k_equals_full_scan(spark):
     assert topk.top_k(table.limit(0), F.lit(True), 5).isEmpty()
 
 
+def test_longer_vector_affects_only_itself(spark):
+    rows = [(0, [1, 2]), (1, [3, 1]), (2, [1, 1]), (3, [9, 9, 9])]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id").isin(0, 3), 2).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1, 5), (0, 2, 2, 3)]
+
+
 def test_toxicity_finds_marked_words(documents):
     rng = random.Random(2)
     rows = []

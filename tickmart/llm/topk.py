@@ -53,9 +53,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     Takes ``vec_id`` and ``vector`` (an array of whole numbers).  Ties go to
     the smaller id.  Rows with a null id or vector take no part; rows that
-    repeat an id and vector count once.
+    repeat an id and vector count once.  Only vectors of a query's own length
+    are compared with it.
     """
-    rows = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector", is_query.alias("is_query")).dropDuplicates(["vec_id", "vector"]).checkpoint()
+    rows = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector", F.size("vector").alias("width"), is_query.alias("is_query")).dropDuplicates(["vec_id", "vector"]).checkpoint()
     n, n_queries = rows.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1))).first()
     blocks, query_blocks = max(1, -(-n // BLOCK_VECTORS)), max(1, -(-n_queries // BLOCK_QUERIES))
     block, query_block = (F.pmod(F.xxhash64("vec_id", F.lit(i)), F.lit(m)) for i, m in enumerate((blocks, query_blocks)))
@@ -65,11 +66,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(own) and len(asked):
-            width = own.vector.map(len).max()
-            own, asked = (x[x.vector.map(len) == width] for x in (own, asked))
+            width = len(own.vector.iloc[0])
             ids, values = own.vec_id.to_numpy(np.int64), np.stack(own.vector.to_numpy())
             # double precision holds these sums exactly while they stay below 2**53
-            exact = float(np.abs(values).max()) * max(float(np.abs(np.stack(asked.vector.to_numpy())).max()), 1) * width < 2**53 if len(asked) else True
+            exact = float(np.abs(values).max()) * max(float(np.abs(np.stack(asked.vector.to_numpy())).max()), 1) * width < 2**53
             values = values.astype(np.float64 if exact else np.int64)
             lists = np.argsort(values.T, axis=1, kind="stable")
             for query_id, query in zip(asked.vec_id, asked.vector):
@@ -78,8 +78,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     found = (
-        candidates.select("block", "query_block", "vec_id", "vector").groupBy("block", "query_block")
-        .cogroup(queries.select("block", "query_block", "vec_id", "vector").groupBy("block", "query_block"))
+        candidates.select("width", "block", "query_block", "vec_id", "vector").groupBy("width", "block", "query_block")
+        .cogroup(queries.select("width", "block", "query_block", "vec_id", "vector").groupBy("width", "block", "query_block"))
         .applyInPandas(search, "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
