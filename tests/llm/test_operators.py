@@ -110,6 +110,12 @@ def test_near_copies_are_found_among_many_texts_with_one_passage(documents):
     assert classes == {i: i % 60 for i in range(120)}
 
 
+def test_unlike_texts_with_one_id_both_stay(documents):
+    texts = [prose(50, 60), prose(51, 60), prose(50, 60)]
+    kept = near_copies.drop_near_copies(documents(texts).withColumn("doc_id", F.lit(7).cast("long"))).collect()
+    assert sorted(r.text for r in kept) == sorted(texts[:2])
+
+
 def test_repeated_bytes_match_brute_force(documents):
     shared, other = prose(6, 150), prose(7, 90)
     texts = [*ODD, prose(8, 50) + shared + prose(9, 30), shared[:500], other + shared[100:620] + "!", prose(10, 200), other + "?" + other]

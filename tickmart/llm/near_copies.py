@@ -218,6 +218,11 @@ def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_w
     class of its own.  Other columns pass through; existing columns of these
     two names are replaced.
     """
+    return _with_roots(documents, similarity, shingle_words).drop("copy_root")
+
+
+def _with_roots(documents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """Classes as ``with_classes`` adds them, and ``copy_root``, which texts of different classes never share."""
     keyed = documents.drop("class_id", "n_links").withColumn("copy_key", copy_key())
     links, roots = _links(keyed.where("copy_key is not null").select("copy_key", "text"), similarity, shingle_words)
     counts = links.select(F.explode(F.array("a", "b")).alias("copy_key")).groupBy("copy_key").agg(F.count("*").alias("n_links"))
@@ -225,7 +230,7 @@ def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_w
     firsts = keyed.where("copy_key is not null").groupBy("copy_key").agg(F.min("doc_id").alias("first_id")).join(roots, "copy_key", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "copy_key")).checkpoint()
     classes = firsts.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found = firsts.join(classes, "root").select("copy_key", "class_id", "n_links")
+    found = firsts.join(classes, "root").select("copy_key", "class_id", "n_links", F.col("root").alias("copy_root"))
     return (
         keyed.join(found, "copy_key", "left")
         .withColumn("class_id", F.when(F.col("copy_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")))
@@ -240,7 +245,7 @@ def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, shing
     Rows that repeat both id and text count once.  Blank texts and documents
     without an id all stay.
     """
-    classed = with_classes(documents, similarity, shingle_words)
+    classed = _with_roots(documents, similarity, shingle_words)
     alone = F.col("doc_id").isNull() | copy_key().isNull()
-    first = classed.where(~alone & (F.col("doc_id") == F.col("class_id"))).dropDuplicates(["doc_id"])
-    return first.unionByName(classed.where(alone)).drop("class_id", "n_links")
+    first = classed.where(~alone & (F.col("doc_id") == F.col("class_id"))).dropDuplicates(["copy_root"])
+    return first.unionByName(classed.where(alone)).drop("class_id", "n_links", "copy_root")
