@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm import bpe, fingerprints, language, near_copies, packing, personal, repeats, templates, topk, toxicity
+from tickmart.llm import (
+    bpe, fingerprints, language, near_copies, packing, personal, repeats, secrets, templates, threshold, topk, toxicity,
+)
 from tickmart.session import table_path, work_root
 
 SEQUENCE_TOKENS = 2048
@@ -84,10 +86,22 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector."""
-    vectors = _table(spark, data_dir, "embeddings").where("embedding is not null")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return topk.top_k(vectors.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+    return topk.top_k(threshold.whole_vectors(_table(spark, data_dir, "embeddings")), F.col("vec_id") % 50 == 0, 5)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in every document: counts of the standard forms, and all spans in code points."""
+    found = secrets.with_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s.kind != "novel")
+    counts = [count(kind) for kind in secrets.KINDS if kind != "novel"]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
