@@ -225,3 +225,8 @@ def test_empty_tables(documents, tokenizer_dir):
     tagger = personal.train(passes=5)
     assert near_copies.with_classes(none).isEmpty() and repeats.without_repeats(none).isEmpty()
     assert templates.drop_recurring_lines(none).isEmpty() and personal.with_spans(none, tagger).isEmpty()
+
+
+def test_empty_vectors_score_nothing(spark):
+    found = topk.top_k(spark.createDataFrame([(0, []), (1, []), (2, [3])], "vec_id long, vector array<long>"), F.lit(True), 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (1, 1, 0, 0)]

@@ -1,51 +1,20 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Vectors are dealt into blocks and each block keeps a sorted list for every
-dimension.  A query walks down the lists together, scores the vectors it meets,
-and stops as soon as no vector further down can reach its k-th best score.
-Queries are dealt into blocks too, so a task holds one block of each however
-many there are.
+Vectors are dealt into blocks, each with a sorted list for every dimension
+(:mod:`tickmart.llm.threshold`).  Queries are dealt into larger blocks, so a
+task holds one block of each however many there are.
 """
 
 from __future__ import annotations
 
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 4096
-#: List entries read at a time from every dimension.
-DEPTH = 32
-
+from tickmart.llm.threshold import ANY_SCORE, block_lists
 
-def threshold_search(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, lists: np.ndarray, own: int | None = None) -> list[tuple[int, int]]:
-    """The ``k`` best ``(id, score)`` by score and then id; ``own`` is left out.
-
-    ``lists[d]`` orders the vectors by dimension ``d``, smallest first; a
-    negative weight in the query reads its list from that end.
-    """
-    used = np.flatnonzero(query)
-    used = used if len(used) else np.arange(1)
-    order = np.where((query[used] > 0)[:, None], lists[used, ::-1], lists[used])
-    seen = ids == own if own is not None else np.zeros(len(ids), bool)
-    best_ids, best_scores = np.empty(0, np.int64), np.empty(0, vectors.dtype)
-    for at in range(0, len(ids), DEPTH):
-        met = np.zeros(len(ids), bool)
-        met[order[:, at : at + DEPTH]] = True
-        fresh = np.flatnonzero(met & ~seen)
-        seen[fresh] = True
-        best_ids = np.concatenate([best_ids, ids[fresh]])
-        best_scores = np.concatenate([best_scores, vectors[fresh] @ query])
-        top = np.lexsort((best_ids, -best_scores))[:k]
-        best_ids, best_scores = best_ids[top], best_scores[top]
-        last = order[:, min(at + DEPTH, len(ids)) - 1]
-        bound = (vectors[last, used] * query[used]).sum()
-        if seen.all() or (len(top) == k and best_scores[-1] > bound):
-            break
-    return list(zip(best_ids.tolist(), best_scores.astype(np.int64).tolist()))
+BLOCK_VECTORS = 16_384
+BLOCK_QUERIES = 65_536
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -66,15 +35,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(own) and len(asked):
-            width = len(own.vector.iloc[0])
-            ids, values = own.vec_id.to_numpy(np.int64), np.stack(own.vector.to_numpy())
-            # double precision holds these sums exactly while they stay below 2**53
-            exact = float(np.abs(values).max()) * max(float(np.abs(np.stack(asked.vector.to_numpy())).max()), 1) * width < 2**53
-            values = values.astype(np.float64 if exact else np.int64)
-            lists = np.argsort(values.T, axis=1, kind="stable")
+            lists = block_lists(own.vec_id, own.vector, asked.vector)
             for query_id, query in zip(asked.vec_id, asked.vector):
-                found = threshold_search(ids, values, np.asarray(query, values.dtype), k, lists, query_id)
-                out += [(query_id, vec_id, score) for vec_id, score in found]
+                out += [(query_id, *found) for found in lists.search(query, k, [ANY_SCORE], lists.ids == query_id)[0]]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     found = (
