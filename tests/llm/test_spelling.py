@@ -45,7 +45,7 @@ def test_trees_lose_no_word_in_reach():
     moved = points.copy()
     moved[np.arange(500), rng.integers(0, 16, 500)] += 1
     moved[np.arange(500), rng.integers(16, 32, 500)] -= 1
-    reached = {(leaf, row) for leaf, _, rows in tree.reach(moved, 1, 1) for row in rows.tolist()}
+    reached = {(leaf, row) for leaf, _, rows in tree.reach(moved, True) for row in rows.tolist()}
     assert {(leaf, row) for row, leaf in enumerate(leaves.tolist())} <= reached
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a cell, about, and of a leaf of the tree that a task builds over a cell.
-CELL_WORDS = 20_000
-LEAF_WORDS = 24
+CELL_WORDS = 50_000
+LEAF_WORDS = 96
 #: Words that the cells are laid out by, at most about.
 SAMPLE_WORDS = 100_000
 #: Letters counted apart; all others share the remaining dimensions.
@@ -85,33 +85,34 @@ class KdTree:
                 held += [(node[2], rows[low]), (node[3], rows[~low])]
         return out
 
-    def reach(self, points: np.ndarray, added: int, removed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def reach(self, points: np.ndarray, replaced: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``leaf, its rows, points`` for every leaf whose box some points reach.
 
-        A point reaches what is left of it after ``added`` letters were put in
-        and ``removed`` others were taken out.
+        A point reaches what it becomes when one letter is put in and, if
+        ``replaced``, another is taken out.
         """
-        spent = np.zeros((len(points), DIMENSIONS), np.int8)
-        held = [(self._root, np.arange(len(points)), spent)]
+        # the dimension in which each point has used up its letter; none may be taken out unless replaced
+        unused = np.full(len(points), -1, np.int8)
+        held = [(self._root, np.arange(len(points)), unused, unused if replaced else unused - 1)]
         while held:
-            node, rows, spent = held.pop()
+            node, rows, put, taken = held.pop()
             if len(node) == 2:
                 yield node[0], node[1], rows
                 continue
             dimension, value, low, high = node
-            # letters to put in (positive) or take out (negative) to get to each side of the split
             away = points[rows, dimension] - value
-            for side, need in ((low, -np.maximum(away, 0)), (high, np.maximum(1 - away, 0))):
-                if not need.any():
-                    held.append((side, rows, spent))
-                    continue
-                more = spent.copy()
-                farther = np.abs(need) > np.abs(more[:, dimension])
-                more[farther, dimension] = need[farther]
-                # a count can't be needed both higher and lower; the boxes of a tree never ask for it
-                near = (np.maximum(more, 0).sum(axis=1) <= added) & (np.maximum(-more, 0).sum(axis=1) <= removed)
-                if near.any():
-                    held.append((side, rows[near], more[near]))
+            over, under = away == 1, away == 0
+            near = (away <= 0) | (over & ((taken == -1) | (taken == dimension)))
+            if near.any():
+                held.append((low, rows[near], put[near], np.where(over, np.int8(dimension), taken)[near]))
+            near = (away >= 1) | (under & ((put == -1) | (put == dimension)))
+            if near.any():
+                held.append((high, rows[near], np.where(under, np.int8(dimension), put)[near], taken[near]))
+
+
+def _signatures(points: np.ndarray) -> np.ndarray:
+    """Two bits for each count, one if it is above 0 and one if it is above 1; they differ in no more places than letters do."""
+    return np.packbits(np.concatenate([points > 0, points > 1], axis=1), axis=1).view(np.uint64)[:, 0]
 
 
 def _one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -129,11 +130,10 @@ def near_pairs(asked: list[str], stored: list[str]) -> tuple[np.ndarray, np.ndar
     codes, others = code_points(asked), code_points(stored)
     points, places = letter_counts(codes), letter_counts(others)
     longer = others.shape[1] - codes.shape[1]
-    tree = KdTree(places, LEAF_WORDS)
+    signs, marks = _signatures(points), _signatures(places)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for _, rows, reached in tree.reach(points, 1, 1 - longer):
-        apart = np.abs(points[reached][:, None] - places[rows][None]).sum(axis=2, dtype=np.int16)
-        i, j = np.nonzero(apart <= 2 - longer)
+    for _, rows, reached in KdTree(places, LEAF_WORDS).reach(points, not longer):
+        i, j = np.nonzero(np.bitwise_count(signs[reached][:, None] ^ marks[rows]) <= 2 - longer)
         i, j = reached[i], rows[j]
         near = _one_edit(codes[i], others[j])
         found.append((i[near], j[near]))
@@ -184,7 +184,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 for longer in (0, 1):
                     if length + longer in shared.value:
                         tree, first = shared.value[length + longer]
-                        for leaf, _, rows in tree.reach(points, 1, 1 - longer):
+                        for leaf, _, rows in tree.reach(points, not longer):
                             yield own.iloc[rows].assign(cell=first + leaf, asked=True)
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
