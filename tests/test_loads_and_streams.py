@@ -66,7 +66,7 @@ def test_landing_write_replaces_only_written_partitions(spark):
     assert landing.landing_scan(spark, folder, "SOLUSDT").count() == 0
 
 
-def message(seq, trade_id, price, symbol="BTCUSDT", ms=1705276899000):
+def message(seq, trade_id, price, symbol="BTCUSDT", ms=1705312800000):
     # Stream messages made up for the test.
     value = (f'{{"stream":"x","data":{{"t":{trade_id},"s":"{symbol}","p":"{price}","q":"1",'
              f'"T":{ms},"m":true}}}}')
@@ -98,7 +98,7 @@ DAY_MS = 86_400_000
 # Messages made up for the test: trade 1 is replayed with a time one day later,
 # and the only price of trade 2 is replaced by zero.
 REPLAYS = [message(1, 1, 1.0), message(2, 2, 5.0, symbol="ETHUSDT"), message(3, 3, 2.0),
-           message(4, 1, 4.0, ms=1705276899000 + DAY_MS), message(5, 2, 0.0, symbol="ETHUSDT")]
+           message(4, 1, 4.0, ms=1705312800000 + DAY_MS), message(5, 2, 0.0, symbol="ETHUSDT")]
 
 
 def test_replays_on_another_day_replace_earlier_copies_for_any_split(spark):
@@ -186,7 +186,7 @@ def test_landing_trigger_without_new_messages_writes_nothing(spark):
     assert sorted(glob.glob(f"{folder}/**/*.parquet", recursive=True)) == files
     landed = jobs.read_landing_log(spark, folder).collect()
     assert sorted((r.seq, r.symbol, r.dt, r.hour) for r in landed) == [
-        (1, "BTCUSDT", "2024-01-15", 0), (2, "BTCUSDT", "2024-01-15", 0)
+        (1, "BTCUSDT", "2024-01-15", 10), (2, "BTCUSDT", "2024-01-15", 10)
     ]
 
 

@@ -40,9 +40,9 @@ def test_surrogate_keys(spark):
 
 
 def test_epoch_ms_to_iso_drops_zero_fraction(spark):
-    df = spark.createDataFrame([(1705276899000,), (1705276899268,)], "ms bigint")
+    df = spark.createDataFrame([(1710006400000,), (1710006400057,)], "ms bigint")
     got = [r[0] for r in df.select(epoch_ms_to_iso("ms")).collect()]
-    assert got == ["2024-01-15T00:01:39+00:00", "2024-01-15T00:01:39.268000+00:00"]
+    assert got == ["2024-03-09T17:46:40+00:00", "2024-03-09T17:46:40.057000+00:00"]
 
 
 def test_calendar_attributes(spark):
@@ -212,8 +212,15 @@ def test_conform_converts_without_loss_or_fails(spark):
 
 def test_malformed_sentiment_record_does_not_hide_the_others(spark):
     # Envelope made up for the test, with one record that is not an object.
-    body = '{"data":[7,{"value":"40","value_classification":"Fear","timestamp":"1705276800"}]}'
-    df = spark.createDataFrame([(1, "2024-01-15", dt.datetime(2024, 1, 15, 1), body)], schemas.SENTIMENT_PAYLOADS)
+    body = '{"data":[7,{"value":"40","value_classification":"Fear","timestamp":"1709942400"}]}'
+    df = spark.createDataFrame([(1, "2024-03-09", dt.datetime(2024, 3, 9, 1), body)], schemas.SENTIMENT_PAYLOADS)
     got = [(r.pos, r.value) for r in payloads.sentiment_decode(df).collect()]
     assert sorted(got, key=lambda x: x[0]) == [(0, None), (1, "40")]
     assert payloads.sentiment_pick_date(df).first().picked_pos == 1
+
+
+def test_numbers_must_be_sent_as_text(spark):
+    # messages made up for the test
+    values = ['{"t":1,"s":"A","p":"1.5","q":"2","T":5,"m":true}', '{"t":1,"s":"A","p":1.5,"q":"2","T":5,"m":true}', '{"t":1,"s":"A","p":"1.5","q":2,"T":5,"m":true}']
+    df = spark.createDataFrame([(i, dt.datetime(2024, 5, 1), v) for i, v in enumerate(values)], schemas.TRADE_MESSAGES)
+    assert {r.seq: r.reason for r in messages.trades_malformed_split(df).collect()} == {0: None, 1: "bad_number", 2: "bad_number"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.operators.fact import FACT_MEASURES
@@ -165,3 +165,57 @@ def top_n_market_cap(stg_markets: DataFrame, n: int = 20) -> DataFrame:
         .where(F.col("cap_rank") <= n)
         .select("market_date", F.col("cap_rank").cast("int"), "coin_id", "symbol", "market_cap_usd")
     )
+
+
+def dashboard_values(
+    star: DataFrame,
+    dim_sentiment: DataFrame,
+    symbols: Sequence[str] = DEFAULT_REPORT_SYMBOLS,
+    rolling_symbol: str = DEFAULT_ROLLING_SYMBOL,
+) -> DataFrame:
+    """Everything that the five dashboard charts plot, one row per value.
+
+    ``price`` and ``volume`` show the chosen tickers, ``rolling`` one ticker's
+    close and mean close, ``share`` every coin's market cap on the latest fact
+    day, ``sentiment`` the mood index.  Null values give no row.  One pass over
+    the star finds the latest day and its total, one more gives all values.
+    """
+    days = star.groupBy("full_date").agg(F.sum("market_cap_usd").alias("total_cap"))
+    latest = days.agg(F.max(F.struct("full_date", "total_cap")).alias("latest")).select("latest.*", F.lit(True).alias("today"))
+    chosen, rolling = F.col("symbol").isin(list(symbols)), F.col("symbol") == rolling_symbol
+
+    def value(shown: Column, chart: str, measure: str, column: Column) -> Column:
+        return F.when(shown, F.struct(F.lit(chart).alias("chart"), F.lit(measure).alias("measure"), column.cast("double").alias("value")))
+
+    values = F.array(
+        value(chosen, "price", "close_price", F.col("close_price")),
+        value(chosen, "volume", "volume_usd", F.col("volume_usd")),
+        value(rolling, "rolling", "close_price", F.col("close_price")),
+        value(rolling, "rolling", "rolling_7d_avg_price", F.col("rolling_7d_avg_price")),
+        value(F.col("today"), "share", "market_cap_usd", F.col("market_cap_usd")),
+        value(F.col("today"), "share", "pct_of_total", share_pct(F.col("market_cap_usd"), F.col("total_cap"))),
+    )
+    coins = star.join(F.broadcast(latest), "full_date", "left").select("full_date", "coin_id", "symbol", F.explode(values).alias("v")).where("v.value is not null")
+    moods = dim_sentiment.where("score is not null").select(
+        F.lit("sentiment").alias("chart"), F.col("score_date").alias("full_date"), F.lit("sentiment").alias("series"),
+        F.lit("score").alias("measure"), F.col("classification").alias("label"), F.col("score").cast("double").alias("value"),
+    )
+    return coins.select("v.chart", "full_date", F.col("coin_id").alias("series"), "v.measure", F.col("symbol").alias("label"), "v.value").unionByName(moods)
+
+
+def sentiment_forward_returns(bars: DataFrame, stg_sentiment: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """How each pair's close moved, in per cent, on the day after each market mood.
+
+    A day counts only if the pair has a close on it and on the next calendar
+    day, and the day's mood is one of ``labels``.
+    """
+    closes = bars.where("symbol is not null and close_price is not null and not isnan(close_price)")
+    following = F.lead(F.struct("trade_date", "close_price")).over(Window.partitionBy("symbol").orderBy("trade_date"))
+    moves = closes.withColumn("following", following).where("following.trade_date = date_add(trade_date, 1)").select(
+        "symbol", F.col("trade_date").alias("score_date"), (100 * (F.col("following.close_price") / F.col("close_price") - 1)).alias("move")
+    )
+    moods = stg_sentiment.where(F.col("classification").isin(list(labels))).select("score_date", "classification")
+    return moves.join(moods, "score_date").groupBy("symbol", "classification").agg(
+        F.count("*").alias("days"), F.count_if(F.col("move") > 0).alias("up_days"), F.avg("move").alias("mean_return_pct"),
+        F.min("move").alias("min_return_pct"), F.max("move").alias("max_return_pct"),
+    )

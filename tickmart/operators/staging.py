@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tickmart.functions import iso_to_date, iso_to_second
 from tickmart.operators.dedup import latest_per_key
 
 
-def stg_trades(raw_trades: DataFrame) -> DataFrame:
+def stg_trades(raw_trades: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ticks with an id and a positive price; pair upper-cased (not trimmed);
-    trade second and trade date cut from the ISO text.
+    trade second and trade date cut from the ISO text.  ``keep`` names further
+    raw columns to pass through.
 
     No deduplication.  ``NaN > 0`` holds in Spark, so NaN prices stay here
     and are caught by the quality checks.
@@ -27,6 +30,7 @@ def stg_trades(raw_trades: DataFrame) -> DataFrame:
         iso_to_second("trade_time_utc").alias("trade_time_utc"),
         iso_to_date("trade_time_utc").alias("trade_date"),
         "is_buyer_maker",
+        *keep,
     )
 
 

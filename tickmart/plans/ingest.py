@@ -133,6 +133,39 @@ def sentiment_ingest(
     return IngestRun(landed=landed, failures=failures, audit=audit)
 
 
+def recovered_days(payloads: DataFrame) -> DataFrame:
+    """One reading for every date found in the histories that usable captures carry.
+
+    A response holds a month of daily records, so a day whose own capture failed
+    is found in later ones.  The latest capture that has a date wins, with its
+    first record of that date.
+    """
+    env = P.sentiment_envelopes(payloads).where(F.col("status") == "ok")
+    records = env.select("payload_id", "captured_at", F.posexplode("records").alias("pos", "r"))
+    dated = records.withColumn("score_date", P.record_day(F.col("r.timestamp"))).where("score_date is not null")
+    latest = dated.groupBy("score_date").agg(F.max(F.struct("captured_at", "payload_id", (-F.col("pos")).alias("place"), "r")).alias("w"))
+    return latest.select(
+        "score_date",
+        F.col("w.r.value").try_cast("int").alias("score"),
+        F.col("w.r.value_classification").alias("classification"),
+        epoch_seconds_to_iso(F.col("w.r.timestamp").try_cast("bigint")).alias("timestamp_utc"),
+        instant_to_iso6("w.captured_at").alias("ingested_at"),
+    )
+
+
+def sentiment_history_backfill(spark: SparkSession, payloads: DataFrame, landing_folder: str, raw_table: str) -> DataFrame:
+    """Append days that the raw sentiment table lacks but captured histories hold.
+
+    Days already in the table stay as they are, so a second run adds nothing.
+    Returns the table with ``recovered``, true for days that never landed
+    themselves.
+    """
+    raw.load_sentiment(spark, recovered_days(payloads), raw_table)
+    landed = read_or_empty(spark, landing_folder, schemas.RAW_SENTIMENT).select("score_date").distinct().withColumn("landed", F.lit(True))
+    stored = raw.read_raw_sentiment(spark, raw_table).join(landed, "score_date", "left")
+    return stored.select(*schemas.RAW_SENTIMENT_COLUMNS, F.col("landed").isNull().alias("recovered"))
+
+
 @dataclass
 class LandOnceRun:
     """Result of a write-once landing: every landed run date and the number

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.operators import bars as bars_ops
-from tickmart.operators import dims, fact, metrics, staging
+from tickmart.operators import dims, fact, metrics, reports, staging
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmart.schemas import struct
@@ -116,6 +116,12 @@ def read_mart(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     return spark.read.parquet(layout.mart(name))
 
 
+def stored_star(spark: SparkSession, layout: Layout) -> DataFrame:
+    """A written build's fact joined back to its dimensions, from the written tables alone."""
+    dimensions = (read_mart(spark, layout, name) for name in ("dim_coin", "dim_date", "dim_sentiment"))
+    return reports.fact_star_view(read_fact(spark, layout), *dimensions)
+
+
 def dim_coin_from_metrics(m: DataFrame) -> DataFrame:
     """The coin dimension from metric rows, which hold every staged coin-day
     with its symbol and name."""

@@ -80,7 +80,9 @@ def _reason(df: DataFrame) -> Column:
         | (k("s") != "STRING")
         | (k("m") != "BOOLEAN")
     )
-    bad_number = ~is_finite_number_text(J.text(trade, "p")) | ~is_finite_number_text(J.text(trade, "q"))
+    # the feed sends decimals as text; a JSON number has already lost digits
+    not_text = (k("p") != "STRING") | (k("q") != "STRING")
+    bad_number = not_text | ~is_finite_number_text(J.text(trade, "p")) | ~is_finite_number_text(J.text(trade, "q"))
     return (
         F.when(F.col("msg").isNull(), F.lit("not_json"))
         .when(F.coalesce(F.col("kind_trade"), F.lit("")) != "OBJECT", F.lit("not_object"))
