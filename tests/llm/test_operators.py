@@ -230,3 +230,21 @@ def test_empty_tables(documents, tokenizer_dir):
 def test_empty_vectors_score_nothing(spark):
     found = topk.top_k(spark.createDataFrame([(0, []), (1, []), (2, [3])], "vec_id long, vector array<long>"), F.lit(True), 2).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (1, 1, 0, 0)]
+
+
+def test_pairs_that_share_most_lines_keep_them_in_any_order(spark, documents):
+    texts = []
+    for pair in range(60):
+        common = [prose(1000 * pair + i, 8) for i in range(18)]
+        for side in (1, 2):
+            own = [prose(1000 * pair + 100 * side + i, 8) for i in range(7)]
+            lines = common + own
+            random.Random(pair).shuffle(lines)
+            texts.append("\n".join(lines + ["all rights are reserved by the made up example"]))
+    table = documents(texts).withColumn("row_key", F.lit("own")).withColumn("dropped", F.lit("column"))
+    for rows in (table, table.orderBy(F.desc("doc_id")).repartition(5)):
+        found = templates.drop_recurring_lines(rows).collect()
+        assert len(found) == 120
+        for r in found:
+            assert r.text == texts[r.doc_id].rsplit("\n", 1)[0] and r.n_dropped_lines == 1
+            assert (r.row_key, r.dropped) == ("own", "column")

@@ -6,12 +6,16 @@ templates.  A line joins the first template that it agrees with at enough
 places, and places where they differ become variable.
 
 Documents that are copies of each other share their lines for that reason
-alone, so they are grouped first.  A template found in two or more groups is
-boilerplate, and its lines go from every document.
-
-The tree grows in two levels: parts of each leaf in parallel, then the parts'
-templates together, so that a leaf with very many lines is no single task's
-work.
+alone.  So each document that has a line of some template is compared with the
+first such document: if all of them are its copies, the lines stay; if one is
+not, the template is boilerplate and its lines go from every document.  Both
+the share of common lines and a MinHash signature of the words tell copies, as
+an inserted word changes a line but few of a text's word pairs.
+
+Only leaves that two documents reach can hold recurring lines, so most lines
+are left out before the tree grows.  It grows in two levels: parts of each leaf
+in parallel, then the parts' templates together, so that a leaf with very many
+lines is no single task's work.
 """
 
 from __future__ import annotations
@@ -23,20 +27,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmart.llm import near_copies, words
-from tickmart.llm.components import components
+from tickmart.llm import words
 
 LEADING_TOKENS = 2
 LEAF_PARTS = 16
 MEMBERS_PER_ROW = 10_000
 _DIGITS = np.array([48 <= i <= 57 for i in range(256)])
-_LINES = "row_key string, line_no int, line long, leaf long, n_tokens int"
-_TEMPLATES = "leaf long, tokens binary, first_key string, last_key string, members array<long>"
+#: MinHash values of a text's signature, over pairs of neighbouring words.
+SIGNATURE = 96
+_LINES = "row_key long, line_no int, line long, leaf long, n_tokens int"
+_TEMPLATES = "leaf long, tokens binary, first_key long, last_key long, members array<long>"
 
 
 def row_key(text: str = "text", doc_id: str = "doc_id") -> Column:
-    """A key of a document row; only rows equal in id and text share one."""
-    return F.md5(F.concat_ws("\x00", F.col(doc_id).cast("string"), F.coalesce(F.col(text), F.lit(""))))
+    """A key of a document row; rows equal in id and text share one."""
+    return F.xxhash64(doc_id, F.coalesce(F.col(text), F.lit("")))
 
 
 def _split(frame: pd.DataFrame, min_tokens: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -68,79 +73,105 @@ def _split(frame: pd.DataFrame, min_tokens: int) -> Iterator[tuple[pd.DataFrame,
         yield out, (h >> np.uint64(32)).astype("<u4"), begin
 
 
-def _grow(tree: dict, leaf: int, tokens: np.ndarray, keys: tuple[str, str], members: list[int], similarity: float) -> None:
-    """Put a line, or another tree's template, under the first template that it agrees with."""
-    for found in tree.setdefault(leaf, []):
+def _grow(tree: list[list], tokens: np.ndarray, keys: tuple[int, int], members: list[int], similarity: float) -> None:
+    """Put a line, or a template of a part, under the first template of its leaf that it agrees with."""
+    for found in tree:
         same = found[0] == tokens
         if same.mean() >= similarity:
             found[0] = np.where(same, tokens, 0).astype("<u4")
             found[1], found[2] = min(found[1], keys[0]), max(found[2], keys[1])
             found[3].extend(members)
             return
-    tree[leaf].append([tokens, *keys, list(members)])
+    tree.append([tokens, *keys, list(members)])
+
 
+def _rows(leaf: int, tree: list[list]) -> Iterator[tuple]:
+    for tokens, first, last, members in tree:
+        for i in range(0, len(members), MEMBERS_PER_ROW):
+            yield leaf, tokens.tobytes(), first, last, members[i : i + MEMBERS_PER_ROW]
 
-def _rows(tree: dict) -> Iterator[pd.DataFrame]:
-    rows = [
-        (leaf, t[0].tobytes(), t[1], t[2], t[3][i : i + MEMBERS_PER_ROW])
-        for leaf, found in tree.items() for t in found for i in range(0, len(t[3]), MEMBERS_PER_ROW)
-    ]
-    for i in range(0, len(rows), 20_000):
-        yield pd.DataFrame(rows[i : i + 20_000], columns=["leaf", "tokens", "first_key", "last_key", "members"])
 
+def recurring_lines(documents: DataFrame, lines: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
+    """``line, template``: hashes of all lines whose template occurs in two or more different documents.
 
-def recurring_lines(documents: DataFrame, similarity: float, min_tokens: int) -> DataFrame:
-    """``line, templates``: hashes of all lines with templates that occur in two or more different documents, and these templates."""
+    Takes ``row_key`` and ``text``, and all ``lines`` of these documents.
+    """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for lines, hashes, begin in _split(frame, min_tokens):
-                # one row for each distinct line of the block, with its first and last document
-                first = lines.groupby("line", sort=False).row_key.agg(["min", "max"])
-                at = np.unique(lines.line.to_numpy(), return_index=True)[1]
-                kept = lines.iloc[at]
-                ends = first.loc[kept.line]
-                yield pd.DataFrame({
-                    "leaf": kept.leaf.to_numpy(), "tokens": [hashes[b : b + n].tobytes() for b, n in zip(begin[at], kept.n_tokens)],
-                    "first_key": ends["min"].to_numpy(), "last_key": ends["max"].to_numpy(), "members": [[x] for x in kept.line],
-                })
+            for found, hashes, begin in _split(frame, min_tokens):
+                # one row for each distinct line of the block
+                at = np.unique(found.line.to_numpy(), return_index=True)[1]
+                kept = found.iloc[at]
+                tokens = [hashes[b : b + n].tobytes() for b, n in zip(begin[at], kept.n_tokens)]
+                yield pd.DataFrame({"leaf": kept.leaf.to_numpy(), "line": kept.line.to_numpy(), "tokens": tokens})
 
     def grow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree: dict = {}
+        leaf, tree, rows = None, [], []
         for frame in frames:
-            for leaf, tokens, first, last, members in zip(frame.leaf, frame.tokens, frame.first_key, frame.last_key, frame.members):
-                _grow(tree, leaf, np.frombuffer(tokens, "<u4"), (first, last), list(members), similarity)
-        yield from _rows(tree)
-
-    lines = documents.select("row_key", "text").mapInPandas(read, _TEMPLATES)
-    parts = lines.repartition("leaf", F.pmod(F.col("members")[0], F.lit(LEAF_PARTS))).mapInPandas(grow, _TEMPLATES)
-    templates = parts.repartition("leaf").mapInPandas(grow, _TEMPLATES)
-    found = templates.where("first_key != last_key").select(F.xxhash64("leaf", "tokens").alias("template"), F.explode("members").alias("line"))
-    return found.groupBy("line").agg(F.sort_array(F.collect_set("template")).alias("templates"))
-
-
-def _copy_groups(documents: DataFrame, lines: DataFrame, copy_share: float) -> DataFrame:
-    """``row_key, copies``: the group of copies of each document that has a recurring line.
-
-    Texts are compared as they are, which finds copies with words put in or
-    left out, and as the templates of their lines, which finds copies with
-    other words in the same places.
-    """
-    # two texts of one length that share this part of each are so much alike by all that either holds
-    similarity = copy_share / (2 - copy_share)
-    unit = F.hex(F.coalesce(F.col("templates")[0], F.col("line")).bitwiseAND(0xFFFFFFFF))
-    recurs = F.col("templates").isNotNull()
-    units = lines.select("row_key", "line_no", unit.alias("unit"), "n_tokens", recurs.alias("recurs")).distinct().groupBy("row_key").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "unit", "n_tokens"))).alias("units"),
-        F.sum(F.when(F.col("recurs"), F.col("n_tokens"))).alias("n_recurring"), F.sum("n_tokens").alias("n"),
+            for own, tokens, first, last, members in zip(frame.leaf, frame.tokens, frame.first_key, frame.last_key, frame.members):
+                if own != leaf:
+                    rows += _rows(leaf, tree)
+                    leaf, tree = own, []
+                _grow(tree, np.frombuffer(tokens, "<u4"), (first, last), list(members), similarity)
+            yield pd.DataFrame(rows, columns=["leaf", "tokens", "first_key", "last_key", "members"])
+            rows = []
+        yield pd.DataFrame(list(_rows(leaf, tree)), columns=["leaf", "tokens", "first_key", "last_key", "members"])
+
+    ends = lines.groupBy("leaf", "line").agg(F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"))
+    shared = lines.groupBy("leaf").agg(F.min("row_key").alias("a"), F.max("row_key").alias("b")).where("a != b").select("leaf").checkpoint()
+    tokens = documents.select("row_key", "text").mapInPandas(read, "leaf long, line long, tokens binary").join(shared, "leaf", "left_semi")
+    distinct = tokens.groupBy("leaf", "line").agg(F.min("tokens").alias("tokens")).join(ends, ["leaf", "line"])
+    rows = distinct.select("leaf", "tokens", "first_key", "last_key", F.array("line").alias("members"))
+    # sorted rows make the same templates in every run and let a task hold one leaf at a time
+    parts = rows.repartition("leaf", F.pmod(F.col("members")[0], F.lit(LEAF_PARTS))).sortWithinPartitions("leaf", "tokens").mapInPandas(grow, _TEMPLATES)
+    templates = parts.repartition("leaf").sortWithinPartitions("leaf", "tokens", "members").mapInPandas(grow, _TEMPLATES)
+    return templates.where("first_key != last_key").select(F.explode("members").alias("line"), F.xxhash64("leaf", "tokens").alias("template"))
+
+
+def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """MinHash signatures of the texts' pairs of neighbouring words."""
+    for frame in frames:
+        for first, stop, block in words.blocks(frame.text):
+            # each text's words and an end mark, which pairs with its last word and stands alone in a text without words
+            counts = np.diff(block.first_word) + 1
+            begin = np.cumsum(counts) - counts
+            marked = np.zeros(counts.sum() + 1, np.uint64)
+            marked[np.delete(np.arange(len(marked)), np.append(begin + counts - 1, len(marked) - 1))] = block.hashes()
+            pairs = np.where(marked[:-1] == 0, marked[:-1], words.mix(marked[:-1] + words.mix(marked[1:] + np.uint64(1))))
+            out = np.empty((len(counts), SIGNATURE), "<u4")
+            for k in range(SIGNATURE):
+                mixed = (pairs ^ np.uint64(0xA24BAED4963EE407 * (k + 1) & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0x9FB21C651E98DF25)
+                out[:, k] = np.minimum.reduceat(mixed >> np.uint64(32), begin)
+            yield pd.DataFrame({"row_key": frame.row_key.iloc[first:stop].to_numpy(), "signature": [x.tobytes() for x in out]})
+
+
+def _copies(pairs: DataFrame, hits: DataFrame, lines: DataFrame, documents: DataFrame, copy_share: float) -> DataFrame:
+    """Those of ``pairs`` (``row_key``, ``leader``) whose documents are copies of each other."""
+    # two texts of one length that share this part of each are so much alike
+    least = copy_share / (2 - copy_share)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            alike = []
+            for a, b, n_a, n_b, sign_a, sign_b in zip(f.own, f.other, f.n, f.other_n, f.signature, f.other_signature):
+                same = (np.frombuffer(sign_a, "<u4") == np.frombuffer(sign_b, "<u4")).mean() >= least
+                if not same:
+                    one, two = ({x["template"]: x["n"] for x in side} for side in (a, b))
+                    common = sum(min(n, two[t]) for t, n in one.items() if t in two)
+                    same = common >= least * (n_a + n_b - common)
+                alike.append(same)
+            yield f.loc[alike, ["row_key", "leader"]]
+
+    per_template = hits.groupBy("row_key", "template").agg(F.sum("n_tokens").alias("n"))
+    own = per_template.groupBy("row_key").agg(F.collect_list(F.struct("template", "n")).alias("own"))
+    sizes = lines.groupBy("row_key").agg(F.sum("n_tokens").alias("n"))
+    signed = documents.select("row_key", "text").mapInPandas(_signatures, "row_key long, signature binary").dropDuplicates(["row_key"])
+    profiles = own.join(sizes, "row_key").join(signed, "row_key").checkpoint()
+    leaders = profiles.select(
+        F.col("row_key").alias("leader"), F.col("own").alias("other"), F.col("n").alias("other_n"), F.col("signature").alias("other_signature")
     )
-    # only recurring lines can agree, so a text with too few of them has no copy by its outline
-    enough = F.col("n_recurring") >= similarity * (F.col("n") - near_copies.SHINGLE_WORDS)
-    text = F.array_join(F.transform("units", lambda x: F.repeat(F.concat(x.unit, F.lit(" ")), x.n_tokens)), "")
-    outline = units.where("n_recurring > 0").select("row_key", F.when(enough, text).alias("outline"))
-    views = documents.select("row_key", "text").join(outline, "row_key").select(F.col("row_key").alias("doc_id"), F.explode(F.array("text", "outline")).alias("text"))
-    alike = near_copies.with_classes(views, similarity).select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    return components(alike).select(F.col("node").alias("row_key"), F.col("root").alias("copies"))
+    return pairs.join(profiles, "row_key").join(leaders, "leader").mapInPandas(compare, "row_key long, leader long")
 
 
 def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_tokens: int = 3, copy_share: float = 0.7) -> DataFrame:
@@ -153,25 +184,27 @@ def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_toke
     texts, repeated rows and extra columns pass through unchanged; an existing
     ``n_dropped_lines`` is replaced.
     """
-    keyed = documents.withColumn("row_key", row_key())
+    keyed = documents.select(row_key().alias("row_key"), "text")
 
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lines, _, _ in _split(frame, min_tokens):
                 yield lines
 
-    recurring = recurring_lines(keyed, similarity, min_tokens).checkpoint()
-    lines = keyed.select("row_key", "text").mapInPandas(places, _LINES).drop("leaf").join(recurring, "line", "left").checkpoint()
-    hits = lines.where("templates is not null")
-    spread = hits.join(_copy_groups(keyed, lines, copy_share), "row_key").select("copies", F.explode("templates").alias("template"))
-    boilerplate = spread.groupBy("template").agg(F.min("copies").alias("first"), F.max("copies").alias("last")).where("first != last")
-    gone = recurring.select("line", F.explode("templates").alias("template")).join(boilerplate, "template").select("line").distinct()
-    drops = hits.join(gone, "line", "left_semi").groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    # rows that repeat a document give its lines once
+    lines = keyed.mapInPandas(places, _LINES).distinct().checkpoint()
+    recurring = recurring_lines(keyed, lines, similarity, min_tokens)
+    hits = lines.join(recurring, "line").select("row_key", "line_no", "n_tokens", "template").checkpoint()
+    leaders = hits.groupBy("template").agg(F.min("row_key").alias("leader"))
+    led = hits.select("row_key", "template").distinct().join(leaders, "template").where("row_key != leader").checkpoint()
+    copies = _copies(led.select("row_key", "leader").distinct(), hits, lines, keyed, copy_share)
+    boilerplate = led.join(copies, ["row_key", "leader"], "left_anti").select("template").distinct()
+    drops = hits.join(boilerplate, "template", "left_semi").groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("line_no").alias("_dropped"))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     return (
-        keyed.join(drops, "row_key", "left")
-        .withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("n_dropped_lines", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
-        .withColumn("n_dropped_lines", F.greatest("n_dropped_lines", F.lit(0)))
-        .drop("row_key", "dropped")
+        documents.join(drops, row_key() == F.col("_key"), "left")
+        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
+        .withColumn("n_dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
+        .withColumn("n_dropped_lines", F.greatest("n_dropped_lines", F.lit(0).cast("long")))
+        .drop("_key", "_dropped")
     )
