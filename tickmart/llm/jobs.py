@@ -39,9 +39,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
+    """Pack documents so that sequences fill up evenly in tokens, documents and attention cost.
+
+    The two further capacities are the most that a full sequence can need, so
+    they steer the choice of sequences without costing any.
+    """
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
         pieces = packing.token_pieces(documents, f.read(), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS, documents=SEQUENCE_TOKENS, cost=SEQUENCE_TOKENS**2, weights=(1.0, 0.1, 0.1))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

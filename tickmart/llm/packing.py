@@ -21,9 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers at most.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers at most; only words met before are worth it.
+REMEMBERED_WORDS = 200_000
 _remembered: dict[str, bytes] = {}
+_met = bytearray(1 << 22)
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -50,9 +51,16 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
                 if len(_remembered) + len(fresh) > REMEMBERED_WORDS:
                     _remembered.clear()
                     fresh = list(set(parts))
-                for word, code in zip(fresh, tokenizer.encode_batch(fresh, add_special_tokens=False)):
+                first_met = []
+                for word, code in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
                     _remembered[word] = np.array(code.ids, "<u4").tobytes()
+                    slot = hash(word) % len(_met)
+                    if not _met[slot]:
+                        _met[slot] = 1
+                        first_met.append(word)
                 ids = b"".join([*map(_remembered.__getitem__, parts), end])
+                for word in first_met:
+                    del _remembered[word]
                 step = 4 * capacity
                 out.append([(i // 4, min(len(ids) - i, step) // 4, zlib.crc32(ids[i : i + step])) for i in range(0, len(ids), step)])
             yield pd.Series(out)
