@@ -6,11 +6,11 @@ templates.  A line joins the first template that it agrees with at enough
 places, and places where they differ become variable.
 
 Documents that are copies of each other share their lines for that reason
-alone.  So each document that has a line of some template is compared with the
-first such document: if all of them are its copies, the lines stay; if one is
-not, the template is boilerplate and its lines go from every document.  Both
-the share of common lines and a MinHash signature of the words tell copies, as
-an inserted word changes a line but few of a text's word pairs.
+alone.  So each document that has a line of some template is compared with one
+of them: if all but a few strays are its copies, the lines stay; if not, the
+template is boilerplate and its lines go from every document.  Both the share of common
+lines and a MinHash signature of the words tell copies, as one other word
+changes a whole line but little of a text.
 
 Only leaves that two documents reach can hold recurring lines, so most lines
 are left out before the tree grows.  It grows in two levels: parts of each leaf
@@ -33,8 +33,12 @@ LEADING_TOKENS = 2
 LEAF_PARTS = 16
 MEMBERS_PER_ROW = 10_000
 _DIGITS = np.array([48 <= i <= 57 for i in range(256)])
-#: MinHash values of a text's signature, over pairs of neighbouring words.
+#: MinHash values of a text's signature, over its words.
 SIGNATURE = 96
+#: How far a signature's likeness may be off, three standard deviations; in doubt, two texts are copies and keep their lines.
+SIGNATURE_ERROR = 0.15
+#: Share of a group of copies that may have strayed so far from one of them that it no longer shows.
+STRAYS = 0.05
 _LINES = "row_key long, line_no int, line long, leaf long, n_tokens int"
 _TEMPLATES = "leaf long, tokens binary, first_key long, last_key long, members array<long>"
 
@@ -130,18 +134,17 @@ def recurring_lines(documents: DataFrame, lines: DataFrame, similarity: float, m
 
 
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """MinHash signatures of the texts' pairs of neighbouring words."""
+    """MinHash signatures of the texts' words."""
     for frame in frames:
         for first, stop, block in words.blocks(frame.text):
-            # each text's words and an end mark, which pairs with its last word and stands alone in a text without words
+            # each text's words and an end mark, so that no text is without an element
             counts = np.diff(block.first_word) + 1
             begin = np.cumsum(counts) - counts
-            marked = np.zeros(counts.sum() + 1, np.uint64)
-            marked[np.delete(np.arange(len(marked)), np.append(begin + counts - 1, len(marked) - 1))] = block.hashes()
-            pairs = np.where(marked[:-1] == 0, marked[:-1], words.mix(marked[:-1] + words.mix(marked[1:] + np.uint64(1))))
+            marked = np.zeros(counts.sum(), np.uint64)
+            marked[np.delete(np.arange(len(marked)), begin + counts - 1)] = block.hashes()
             out = np.empty((len(counts), SIGNATURE), "<u4")
             for k in range(SIGNATURE):
-                mixed = (pairs ^ np.uint64(0xA24BAED4963EE407 * (k + 1) & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0x9FB21C651E98DF25)
+                mixed = (marked ^ np.uint64(0xA24BAED4963EE407 * (k + 1) & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0x9FB21C651E98DF25)
                 out[:, k] = np.minimum.reduceat(mixed >> np.uint64(32), begin)
             yield pd.DataFrame({"row_key": frame.row_key.iloc[first:stop].to_numpy(), "signature": [x.tobytes() for x in out]})
 
@@ -154,22 +157,22 @@ def _copies(pairs: DataFrame, hits: DataFrame, lines: DataFrame, documents: Data
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             alike = []
-            for a, b, n_a, n_b, sign_a, sign_b in zip(f.own, f.other, f.n, f.other_n, f.signature, f.other_signature):
-                same = (np.frombuffer(sign_a, "<u4") == np.frombuffer(sign_b, "<u4")).mean() >= least
+            for i in range(len(f)):
+                same = (np.frombuffer(f.signature.iat[i], "<u4") == np.frombuffer(f.other_signature.iat[i], "<u4")).mean() >= least - SIGNATURE_ERROR
                 if not same:
-                    one, two = ({x["template"]: x["n"] for x in side} for side in (a, b))
-                    common = sum(min(n, two[t]) for t, n in one.items() if t in two)
-                    same = common >= least * (n_a + n_b - common)
-                alike.append(same)
+                    _, a, b = np.intersect1d(f.own.iat[i], f.other.iat[i], assume_unique=True, return_indices=True)
+                    common = np.minimum(f.sizes.iat[i][a], f.other_sizes.iat[i][b]).sum()
+                    same = common >= least * (f.n.iat[i] + f.other_n.iat[i] - common)
+                alike.append(bool(same))
             yield f.loc[alike, ["row_key", "leader"]]
 
     per_template = hits.groupBy("row_key", "template").agg(F.sum("n_tokens").alias("n"))
-    own = per_template.groupBy("row_key").agg(F.collect_list(F.struct("template", "n")).alias("own"))
-    sizes = lines.groupBy("row_key").agg(F.sum("n_tokens").alias("n"))
+    own = per_template.groupBy("row_key").agg(F.collect_list(F.struct("template", "n")).alias("x")).select("row_key", F.col("x.template").alias("own"), F.col("x.n").alias("sizes"))
+    totals = lines.groupBy("row_key").agg(F.sum("n_tokens").alias("n"))
     signed = documents.select("row_key", "text").mapInPandas(_signatures, "row_key long, signature binary").dropDuplicates(["row_key"])
-    profiles = own.join(sizes, "row_key").join(signed, "row_key").checkpoint()
+    profiles = own.join(totals, "row_key").join(signed, "row_key").checkpoint()
     leaders = profiles.select(
-        F.col("row_key").alias("leader"), F.col("own").alias("other"), F.col("n").alias("other_n"), F.col("signature").alias("other_signature")
+        F.col("row_key").alias("leader"), F.col("own").alias("other"), F.col("sizes").alias("other_sizes"), F.col("n").alias("other_n"), F.col("signature").alias("other_signature")
     )
     return pairs.join(profiles, "row_key").join(leaders, "leader").mapInPandas(compare, "row_key long, leader long")
 
@@ -179,6 +182,8 @@ def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_toke
 
     A line is boilerplate if its template occurs in two or more documents that
     are not copies of each other; copies share ``copy_share`` of their text.
+    Among very many copies, up to one in twenty other documents with the line
+    don't make it boilerplate.
     Lines that only copies share stay, for a near-duplicate operator to judge.
     Lines of fewer than ``min_tokens`` tokens always stay.  Null and empty
     texts, repeated rows and extra columns pass through unchanged; an existing
@@ -195,10 +200,13 @@ def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_toke
     lines = keyed.mapInPandas(places, _LINES).distinct().checkpoint()
     recurring = recurring_lines(keyed, lines, similarity, min_tokens)
     hits = lines.join(recurring, "line").select("row_key", "line_no", "n_tokens", "template").checkpoint()
-    leaders = hits.groupBy("template").agg(F.min("row_key").alias("leader"))
+    # a document with few such lines leads, as many others may be compared with it
+    size = hits.groupBy("row_key").agg(F.floor(F.log2(F.count("*"))).alias("size"))
+    leaders = hits.join(size, "row_key").groupBy("template").agg(F.min(F.struct("size", "row_key"))["row_key"].alias("leader"))
     led = hits.select("row_key", "template").distinct().join(leaders, "template").where("row_key != leader").checkpoint()
     copies = _copies(led.select("row_key", "leader").distinct(), hits, lines, keyed, copy_share)
-    boilerplate = led.join(copies, ["row_key", "leader"], "left_anti").select("template").distinct()
+    judged = led.join(copies.withColumn("copy", F.lit(1)), ["row_key", "leader"], "left").groupBy("template").agg(F.count("*").alias("n"), F.count("copy").alias("n_copies"))
+    boilerplate = judged.where(F.col("n") - F.col("n_copies") > STRAYS * F.col("n")).select("template")
     drops = hits.join(boilerplate, "template", "left_semi").groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("line_no").alias("_dropped"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     return (
