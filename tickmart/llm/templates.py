@@ -177,7 +177,7 @@ def _copies(pairs: DataFrame, hits: DataFrame, lines: DataFrame, documents: Data
     return pairs.join(profiles, "row_key").join(leaders, "leader").mapInPandas(compare, "row_key long, leader long")
 
 
-def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_tokens: int = 3, copy_share: float = 0.7) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_tokens: int = 3, copy_share: float = 0.5) -> DataFrame:
     """Take boilerplate lines out of ``text`` and count them in ``n_dropped_lines``.
 
     A line is boilerplate if its template occurs in two or more documents that
