@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickmart import schemas
 from tickmart.session import fresh_folder
 from tickmart.sources import landing, raw
+from tickmart.sources.storage import read_partitions
 from tickmart.streaming import jobs
 from tickmart.streaming.source import read_message_stream, spool_message_log
 
@@ -209,10 +210,18 @@ def test_incremental_refresh_rewrites_only_affected_months(spark, data_root):
     def late(df):
         return df.where(~(F.col("ingested_at") < split))
 
+    ticks = fresh_folder(spark, "raw-trades")
+    raw.append_trades(early(trades), ticks)
     layout = refresh.star_schema_refresh(
-        spark, early(trades), early(markets), early(sentiment), fresh_folder(spark, "star"),
+        spark, raw.read_raw_trades(spark, ticks), early(markets), early(sentiment), fresh_folder(spark, "star"),
         loaded_at=model_jobs.LOADED_AT,
     )
+    raw.append_trades(late(trades), ticks)
+    read_days = []
+
+    def ticks_of_days(days):
+        read_days.extend(days)
+        return raw.read_trade_days(spark, ticks, days)
 
     def files(month):
         return {
@@ -222,7 +231,7 @@ def test_incremental_refresh_rewrites_only_affected_months(spark, data_root):
 
     before = {m: files(m) for m in ("2024-02", "2024-05", "2024-07")}
     days = incremental.incremental_fact_refresh(
-        spark, layout, trades, markets, sentiment, late(trades), late(markets), late(sentiment),
+        spark, layout, ticks_of_days, markets, sentiment, late(trades), late(markets), late(sentiment),
         loaded_at=model_jobs.LOADED_AT,
     )
     changed_months = {r.market_date.strftime("%Y-%m") for r in days.collect()}
@@ -232,6 +241,32 @@ def test_incremental_refresh_rewrites_only_affected_months(spark, data_root):
         spark, trades, markets, sentiment, fresh_folder(spark, "star"), loaded_at=model_jobs.LOADED_AT
     )
     assert sorted(refresh.read_fact(spark, layout).collect()) == sorted(refresh.read_fact(spark, full).collect())
+    assert {d[:7] for d in read_days} <= changed_months | {"2024-09"}
+    prices = ["symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "trade_count"]
+    renewed, rebuilt = (refresh.read_bars(spark, x).select(prices) for x in (layout, full))
+    assert renewed.count() == rebuilt.count() and renewed.exceptAll(rebuilt).isEmpty()
+
+
+def test_partition_reads_leave_other_folders_alone(spark):
+    import os
+
+    rows = [tick(1, "BTCUSDT", "2024-01-01"), tick(2, "BTCUSDT", "2024-01-02"), tick(3, "A,B}{c%:", "2024-01-01"), tick(4, None, "2024-01-01")]
+    folder = fresh_folder(spark, "landed")
+    landing.landing_write(spark.createDataFrame(rows, schemas.RAW_TRADES), folder)
+    # a folder that cannot be read: any scan that touches it fails
+    os.makedirs(f"{folder}/symbol=BTCUSDT/dt=2024-01-03")
+    with open(f"{folder}/symbol=BTCUSDT/dt=2024-01-03/part-0.parquet", "w") as f:
+        f.write("made up for the test, not a table")
+
+    def ids(values):
+        found = read_partitions(spark, folder, landing.LANDED_TICKS, ["symbol", "dt"], values)
+        assert all("2024-01-03" not in name for name in found.inputFiles())
+        return sorted(r.trade_id for r in found.collect())
+
+    assert ids([("BTCUSDT", "2024-01-01"), ("BTCUSDT", "2024-02-01")]) == [1]
+    assert ids([("BTCUSDT", "2024-01-02"), ("A,B}{C%:", "2024-01-01"), (None, "2024-01-01")]) == [2, 3, 4]
+    assert ids([("ETHUSDT", "2024-01-01")]) == ids([]) == []
+    assert [r.symbol for r in landing.landing_scan(spark, folder, "a,b}{c%:").collect()] == ["A,B}{C%:"]
 
 
 def test_write_once_landing_counts_skipped_captures_and_keeps_first(spark):

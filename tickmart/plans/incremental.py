@@ -2,11 +2,11 @@
 
 Instead of rebuilding everything, the refresh:
 
-1. finds the coin-days the new rows touch (new snapshots by coin and ingest
-   date, new ticks of mapped pairs by coin and trade date) and the
-   sentiment days they touch;
-2. recomputes staged snapshots and daily bars for just those coin-days,
-   reading the full raw tables through semi joins on the touched keys;
+1. recomputes the daily bars of the days that new ticks touch, from those
+   days' raw ticks alone, and replaces them in their months;
+2. recomputes the metric rows of the touched coin-days (new snapshots by coin
+   and ingest date, new ticks of mapped pairs by coin and trade date) from
+   their snapshots and the stored bars;
 3. recomputes the rolling mean for the touched coins over their stored
    metric rows (one row per coin-day, so each coin's window is small) and
    keeps the rows whose values changed, including the following rows a
@@ -14,13 +14,14 @@ Instead of rebuilding everything, the refresh:
 4. rewrites only the metric and fact partitions (months) holding a changed
    row or a touched sentiment day, and rebuilds the two small dimensions.
 
-The result equals a full rebuild over all rows.
+Ticks, by far the largest table, are read for touched days only.  The result
+equals a full rebuild over all rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,12 @@ from tickmart.plans.refresh import (
     Layout,
     dim_coin_from_metrics,
     month_of,
+    read_bars,
     read_metrics,
     write_by_month,
 )
 from tickmart.session import work_root
-from tickmart.sources.storage import partition_filter
+from tickmart.sources.storage import touched as touched_values
 
 
 def _same(a: str, b: str, cols: list[str]) -> Column:
@@ -47,15 +49,35 @@ def _same(a: str, b: str, cols: list[str]) -> Column:
     return cond
 
 
-def _values(df: DataFrame, column: str) -> list:
-    """The distinct values of a bounded column (touched months)."""
-    return sorted(r[column] for r in df.select(column).distinct().collect() if r[column] is not None)
+def _months(df: DataFrame, column: str) -> list[str | None]:
+    """The distinct months of a date column."""
+    return [month for (month,) in touched_values(df.select(month_of(column).alias("month")), ["month"])]
+
+
+def refresh_bars(
+    spark: SparkSession, layout: Layout, ticks_of_days: Callable[[Sequence[str | None]], DataFrame], new_trades: DataFrame
+) -> DataFrame:
+    """Renew the stored bars of every pair-day that ``new_trades`` touch; returns these pair-days.
+
+    Trade times are ISO text, so the first ten characters name a tick's day.
+    """
+    pair_days = staging.stg_trades(new_trades).select("symbol", "trade_date").distinct().checkpoint(eager=True)
+    days = [day for (day,) in touched_values(new_trades.select(F.substring("trade_time_utc", 1, 10).alias("day")), ["day"])]
+    months = _months(pair_days, "trade_date")
+
+    def of_pair_days(df: DataFrame, how: str) -> DataFrame:
+        return df.alias("x").join(pair_days.alias("y"), _same("x", "y", ["symbol", "trade_date"]), how)
+
+    fresh = bars_ops.daily_ohlcv(of_pair_days(staging.stg_trades(ticks_of_days(days)), "left_semi"))
+    renewed = of_pair_days(read_bars(spark, layout, months), "left_anti").unionByName(fresh)
+    write_by_month(renewed.checkpoint(eager=True), layout.bars, "trade_date")
+    return pair_days
 
 
 def incremental_fact_refresh(
     spark: SparkSession,
     layout: Layout,
-    all_trades: DataFrame,
+    ticks_of_days: Callable[[Sequence[str | None]], DataFrame],
     all_markets: DataFrame,
     all_sentiment: DataFrame,
     new_trades: DataFrame,
@@ -66,33 +88,33 @@ def incremental_fact_refresh(
     loaded_at: dt.datetime | None = None,
     pair_map: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Apply new raw rows (already part of ``all_*``) to a written build.
+    """Apply new raw rows to a written build.
 
+    The new rows are already part of ``all_markets``, ``all_sentiment`` and of
+    what ``ticks_of_days`` reads, the raw ticks of given days (see
+    :func:`tickmart.sources.raw.read_trade_days`).
     Returns the market days that changed; their months were rewritten.
     """
     work_root(spark)
     pair_map = metrics.DEFAULT_PAIR_MAP if pair_map is None else pair_map
     mapping = metrics.pair_map_frame(spark, pair_map)
 
-    # 1. Touched coin-days and sentiment days.
+    # 1. Bars of the touched pair-days.
+    new_tick_days = refresh_bars(spark, layout, ticks_of_days, new_trades)
+
+    # 2. Metric rows of the touched coin-days.
     new_snap = staging.stg_markets(new_markets).select("coin_id", "market_date")
-    new_tick_days = staging.stg_trades(new_trades).select("symbol", "trade_date").distinct()
     tick_coin_days = new_tick_days.join(F.broadcast(mapping), new_tick_days["symbol"] == mapping["pair"]).select(
         "coin_id", F.col("trade_date").alias("market_date")
     )
     touched = new_snap.unionByName(tick_coin_days).distinct().checkpoint(eager=True)
     touched_sent_days = staging.stg_sentiment(new_sentiment).select(F.col("score_date").alias("market_date"))
-
-    # 2. Staged snapshots and bars of the touched coin-days, from all rows.
     markets_keyed = all_markets.withColumn("market_date", F.col("ingested_date").try_cast("date"))
     stg_m = staging.stg_markets(
         markets_keyed.join(touched, ["coin_id", "market_date"], "left_semi").drop("market_date")
     )
-    touched_pairs = touched.join(F.broadcast(mapping), ["coin_id"]).select(
-        F.col("pair").alias("symbol"), F.col("market_date").alias("trade_date")
-    )
-    stg_t = staging.stg_trades(all_trades).join(touched_pairs, ["symbol", "trade_date"], "left_semi")
-    fresh_rows = metrics.metric_rows(stg_m, bars_ops.daily_ohlcv(stg_t), pair_map)
+    bars = read_bars(spark, layout, _months(touched, "market_date"))
+    fresh_rows = metrics.metric_rows(stg_m, bars, pair_map)
 
     # 3. Rolling means of the touched coins over stored and fresh rows.
     stored = read_metrics(spark, layout)
@@ -110,19 +132,18 @@ def incremental_fact_refresh(
     )
 
     # 4. Rewrite the months holding a changed row or a touched sentiment day.
-    months = days.select(month_of("market_date").alias("month")).distinct()
-    prune = partition_filter(months, ["month"])
-    if prune is None:
+    months = _months(days, "market_date")
+    if not months:
         return days
-    in_months = read_metrics(spark, layout, prune)
+    in_months = read_metrics(spark, layout, months)
     new_metrics = (
         in_months.join(coins, ["coin_id"], "left_anti")
-        .unionByName(recomputed.where(month_of("market_date").isin(_values(months, "month"))))
+        .unionByName(recomputed.where(month_of("market_date").isin(months)))
         .checkpoint(eager=True)
     )
     write_by_month(new_metrics, layout.metrics, "market_date")
     stg_s_months = staging.stg_sentiment(
-        all_sentiment.where(F.substring("score_date", 1, 7).isin(_values(months, "month")))
+        all_sentiment.where(F.substring("score_date", 1, 7).isin(months))
     )
     write_by_month(
         fact.fact_trades(new_metrics, stg_s_months, start, end, loaded_at, keep_market_date=True),

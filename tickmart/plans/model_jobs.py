@@ -9,6 +9,7 @@ without running it.  Parameters take the library defaults; the fact's
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tickmart.operators import audits, bars, checks, dims, fact, metrics, report
 from tickmart.plans import incremental, quality, refresh
 from tickmart.plans.star import StarSchema, build_star
 from tickmart.session import fresh_folder, use_utc
-from tickmart.sources import tables
+from tickmart.sources import raw, tables
 
 # Load instant stamped on fact rows built by these entry points.
 LOADED_AT = dt.datetime(2025, 1, 1, 3, 0, 0, tzinfo=dt.timezone.utc)
@@ -271,11 +272,15 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def late(df: DataFrame) -> DataFrame:
         return df.where(~(F.col("ingested_at") < INCREMENTAL_SPLIT) | F.col("ingested_at").isNull())
 
+    ticks = fresh_folder(spark, "raw-trades")
+    raw.append_trades(early(trades), ticks)
     layout = refresh.star_schema_refresh(
-        spark, early(trades), early(markets_), early(sentiment), fresh_folder(spark, "star"), loaded_at=LOADED_AT
+        spark, raw.read_raw_trades(spark, ticks), early(markets_), early(sentiment), fresh_folder(spark, "star"),
+        loaded_at=LOADED_AT,
     )
+    raw.append_trades(late(trades), ticks)
     incremental.incremental_fact_refresh(
-        spark, layout, trades, markets_, sentiment, late(trades), late(markets_), late(sentiment),
-        loaded_at=LOADED_AT,
+        spark, layout, partial(raw.read_trade_days, spark, ticks), markets_, sentiment,
+        late(trades), late(markets_), late(sentiment), loaded_at=LOADED_AT,
     )
     return refresh.read_fact(spark, layout)

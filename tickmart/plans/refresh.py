@@ -19,7 +19,7 @@ pair-day or coin-day, so they are partitioned by month (``month`` =
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from tickmart.operators import dims, fact, metrics, reports, staging
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickmart.schemas import struct
+from tickmart.sources.storage import read_partitions
 
 METRICS_SCHEMA = struct(
     "coin_id string, symbol string, name string, market_date date, open_price double, high_price double, "
@@ -91,20 +92,19 @@ def write_by_month(df: DataFrame, path: str, date_col: str, whole: bool = False)
     )
 
 
-def _read_monthly(spark: SparkSession, path: str, schema: StructType, months=None) -> DataFrame:
+def _read_monthly(spark: SparkSession, path: str, schema: StructType, months: Sequence[str | None] | None = None) -> DataFrame:
+    """A table written by month, or only the given ``months`` of it."""
     with_month = StructType([*schema.fields, StructField("month", StringType(), True)])
-    df = spark.read.schema(with_month).parquet(path)
-    if months is not None:
-        df = df.where(months)
-    return df.select(*schema.names)
+    if months is None:
+        return spark.read.schema(with_month).parquet(path).select(*schema.names)
+    return read_partitions(spark, path, with_month, ["month"], [(m,) for m in months]).select(*schema.names)
 
 
-def read_bars(spark: SparkSession, layout: Layout) -> DataFrame:
-    return _read_monthly(spark, layout.bars, BARS_SCHEMA)
+def read_bars(spark: SparkSession, layout: Layout, months: Sequence[str | None] | None = None) -> DataFrame:
+    return _read_monthly(spark, layout.bars, BARS_SCHEMA, months)
 
 
-def read_metrics(spark: SparkSession, layout: Layout, months=None) -> DataFrame:
-    """The written metrics; ``months`` is an optional filter on ``month``."""
+def read_metrics(spark: SparkSession, layout: Layout, months: Sequence[str | None] | None = None) -> DataFrame:
     return _read_monthly(spark, layout.metrics, METRICS_SCHEMA, months)
 
 

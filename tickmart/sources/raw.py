@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from tickmart import schemas
 from tickmart.operators.dedup import latest_per_key
 from tickmart.session import work_root
-from tickmart.sources.storage import ensure_table, partition_filter, read_or_empty
+from tickmart.sources.storage import ensure_table, read_or_empty, read_partitions, touched
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FRACTIONAL = (FloatType, DoubleType, DecimalType)
@@ -122,10 +122,7 @@ def append_new_days(
             keyed = keyed.where(F.col(n).isNotNull())
     counts = keyed.groupBy(*key_names).agg(F.count(F.lit(1)).alias("landed_rows"))
     counts = _checkpointed(counts)
-    stored = read_or_empty(spark, table_path, _with_keys(schema, key_names))
-    prune = partition_filter(counts, list(partition_cols))
-    if prune is not None:
-        stored = stored.where(prune)
+    stored = read_partitions(spark, table_path, _with_keys(schema, key_names), partition_cols, touched(counts, partition_cols))
     existing = stored.select(*key_names).distinct().withColumn("present", F.lit(True))
     joined = counts.join(existing, _null_safe_on(counts, existing, key_names), "left")
     decision = _checkpointed(
@@ -208,6 +205,23 @@ def read_raw_trades(spark: SparkSession, table_path: str) -> DataFrame:
     return read_or_empty(spark, table_path, schemas.RAW_TRADES)
 
 
+def append_trades(ticks: DataFrame, table_path: str) -> None:
+    """Append ticks to the raw tick table as they are, under the day of their trade time."""
+    (
+        ticks.select(*schemas.RAW_TRADE_COLUMNS, F.substring("trade_time_utc", 1, 10).alias("load_dt"))
+        .hint("rebalance", "load_dt")
+        .write.mode("append")
+        .partitionBy("load_dt")
+        .parquet(table_path)
+    )
+
+
+def read_trade_days(spark: SparkSession, table_path: str, days: Sequence[str | None]) -> DataFrame:
+    """Raw ticks of the given days (``yyyy-MM-dd``; None for ticks without a time); other days' folders are not touched."""
+    stored = _with_keys(schemas.RAW_TRADES, TRADE_PARTITIONS)
+    return read_partitions(spark, table_path, stored, TRADE_PARTITIONS, [(d,) for d in days]).select(*schemas.RAW_TRADE_COLUMNS)
+
+
 def warn_missing_pairs(audit: DataFrame, pairs: Sequence[str]) -> DataFrame:
     """Requested pairs with no landed rows: a warning, the others still load.
     One row per requested pair at most, so callers may collect it."""

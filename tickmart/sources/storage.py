@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The table at ``path`` with ``schema``; an empty frame when the folder
     does not exist yet (a missing partition or table means no rows)."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.options(**options).schema(schema).parquet(path)
         df.schema  # resolves the path now, so a missing folder raises here
         return df.select(*schema.names)
     except AnalysisException as e:
@@ -43,27 +44,36 @@ def written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def partition_filter(values: DataFrame, columns: list[str]):
-    """A filter on partition columns that keeps only the given partitions.
+#: Characters that Spark writes as %XX in the names of partition folders.
+_ESCAPED = frozenset("\"#%'*/:=?\\\x7f{[]^") | {chr(c) for c in range(1, 32)}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    ``values`` holds the distinct partition values a job touches; that set
-    is bounded by the partitions of one batch (days, or pairs by days), so it
-    is brought to the driver and turned into ``isin`` filters, which Spark
-    applies to the folder listing (static partition pruning).  The filter
-    may keep a few extra combinations of multi-column keys; callers join on
-    the exact values afterwards.  Returns None when nothing is touched.
+
+def _partition_name(column: str, value: object) -> str:
+    """The folder name of a partition, with characters escaped that mean something in a path pattern."""
+    text = _NULL_PARTITION if value is None or value == "" else "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in str(value))
+    return f"{column}={text}".replace(",", "\\,").replace("}", "\\}")
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], values: Iterable[Sequence[object]]
+) -> DataFrame:
+    """The rows of the given partitions of the table at ``path``.
+
+    ``columns`` are the first partition columns and each of ``values`` holds one
+    value for each of them.  The partitions' own folders are looked up, so no
+    other folder is listed or read, however many the table has.  Partitions that
+    don't exist have no rows.
     """
-    from pyspark.sql import functions as F
-
-    rows = values.select(*columns).distinct().collect()
-    if not rows:
-        return None
-    cond = None
-    for c in columns:
-        vals = sorted({r[c] for r in rows if r[c] is not None})
-        has_null = any(r[c] is None for r in rows)
-        part = F.col(c).isin(vals) if vals else F.lit(False)
-        if has_null:
-            part = part | F.col(c).isNull()
-        cond = part if cond is None else cond & part
-    return cond
+    parent, table = path.rstrip("/").rsplit("/", 1)
+    folders = sorted({"/".join([table, *map(_partition_name, columns, row)]) for row in values})
+    if not folders:
+        return spark.createDataFrame([], schema)
+    # alternatives that hold a slash are looked up one by one instead of matched against a listing
+    found = read_or_empty(spark, f"{parent}/{{{','.join(folders)}}}", schema, basePath=path)
+    return found.select(*schema.names)
+
+
+def touched(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The distinct values of partition columns in one batch, at most one for each partition that it touches."""
+    return [tuple(r) for r in rows.select(*columns).distinct().collect()]
