@@ -26,7 +26,7 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on all labelled ones rejects."""
     net = toxicity.train(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return toxicity.with_scores(docs, net).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.with_scores(docs.select(F.struct("*").alias("row"), "text"), net).where("toxicity < 0.5").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
-    return near_copies.drop_near_copies(docs).select(*docs.columns)
+    return near_copies.drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def with_tokens(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     public library of the same vocabulary.  A null text counts as empty.
     """
     spark = documents.sparkSession
-    own = documents.drop("fresh", "codes", "n_tokens", "ids_sha256", "decoded_sha256")
+    own = documents.drop("n_tokens", "ids_sha256", "decoded_sha256")
     n = max(1, own.count())
     sample = own.where("text is not null").select("text").sample(min(1.0, SAMPLED_TEXTS / n), 17)
 
@@ -148,9 +148,8 @@ def with_tokens(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     known = common.select("word", F.array_join("ids", ",").alias("ids")).toArrow()
     shared = spark.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in known.columns))))
     del known
-    columns = own.columns
-    names = [*columns, "n_tokens", "ids_sha256", "decoded_sha256"]
-    schema = StructType([*own.schema.fields, *(StructField(c, k) for c, k in zip(names[-3:], (LongType(), StringType(), StringType())))])
+    names = ["row", "n_tokens", "ids_sha256", "decoded_sha256"]
+    schema = StructType([StructField("row", own.schema), *(StructField(c, k) for c, k in zip(names[-3:], (LongType(), StringType(), StringType())))])
     decoder = spark.sparkContext.broadcast({str(i): t for i, t in enumerate(tokens)})
 
     @F.pandas_udf("array<string>")
@@ -174,7 +173,8 @@ def with_tokens(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
         remembered, table, fresh, cache = shared.value, decoder.value, {}, {}
         for batch in batches:
             rows = []
-            for text, new, own_codes in zip(*(batch.column(c).to_pylist() for c in ("text", "fresh", "codes"))):
+            whole = batch.column("row")
+            for text, new, own_codes in zip(*(c.to_pylist() for c in (whole.field("text"), batch.column("fresh"), batch.column("codes")))):
                 if new is not None:
                     fresh, cache = dict(zip(new, own_codes)), {}
                 ids = ""
@@ -186,9 +186,9 @@ def with_tokens(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
                 parts = ids.split(",") if ids else []
                 rows.append((len(parts), sha256(ids.encode()).hexdigest(), sha256(b"".join(map(table.__getitem__, parts))).hexdigest()))
             added = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))] if rows else [pa.array([], pa.int64()), *2 * [pa.array([], pa.string())]]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *added], names)
+            yield pa.RecordBatch.from_arrays([whole, *added], names)
 
-    folded = own.withColumn("fresh", fresh_words("text")).withColumn(
+    folded = own.select(F.struct("*").alias("row"), fresh_words("text").alias("fresh")).withColumn(
         "codes", F.transform("fresh", lambda w: F.array_join(encode_words(w, tokens), ","))
     )
-    return folded.mapInArrow(assemble, schema)
+    return folded.mapInArrow(assemble, schema).select("row.*", *names[1:])

@@ -168,5 +168,5 @@ def with_language(documents: DataFrame, net: Network) -> DataFrame:
             names, scores = predict(shared.value, texts.tolist())
             yield pd.DataFrame({"lang_pred": names, "lang_score": scores})
 
-    kept = documents.drop("lang_pred", "lang_score", "guess")
-    return kept.withColumn("guess", guess("text")).select(*kept.columns, "guess.*")
+    kept = documents.drop("lang_pred", "lang_score")
+    return kept.select(F.struct("*").alias("row"), guess("text").alias("guess")).select("row.*", "guess.*")

@@ -218,12 +218,15 @@ def with_classes(documents: DataFrame, similarity: float = SIMILARITY, shingle_w
     class of its own.  Other columns pass through; existing columns of these
     two names are replaced.
     """
-    return _with_roots(documents, similarity, shingle_words).drop("copy_root")
+    return _with_roots(documents.drop("class_id", "n_links"), similarity, shingle_words).select("row.*", "class_id", "n_links")
 
 
 def _with_roots(documents: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """Classes as ``with_classes`` adds them, and ``copy_root``, which texts of different classes never share."""
-    keyed = documents.drop("class_id", "n_links").withColumn("copy_key", copy_key())
+    """Each document as a struct ``row``, its class as ``with_classes`` adds it, and the text's ``copy_key``.
+
+    Texts of different classes never share a ``copy_root``.
+    """
+    keyed = documents.select(F.struct("*").alias("row"), "doc_id", "text", copy_key().alias("copy_key"))
     links, roots = _links(keyed.where("copy_key is not null").select("copy_key", "text"), similarity, shingle_words)
     counts = links.select(F.explode(F.array("a", "b")).alias("copy_key")).groupBy("copy_key").agg(F.count("*").alias("n_links"))
     roots = roots.withColumnRenamed("copy", "copy_key").join(counts, "copy_key")
@@ -235,7 +238,7 @@ def _with_roots(documents: DataFrame, similarity: float, shingle_words: int) ->
         keyed.join(found, "copy_key", "left")
         .withColumn("class_id", F.when(F.col("copy_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long"))
-        .drop("copy_key")
+        .drop("text")
     )
 
 
@@ -246,6 +249,6 @@ def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, shing
     without an id all stay.
     """
     classed = _with_roots(documents, similarity, shingle_words)
-    alone = F.col("doc_id").isNull() | copy_key().isNull()
+    alone = F.col("doc_id").isNull() | F.col("copy_key").isNull()
     first = classed.where(~alone & (F.col("doc_id") == F.col("class_id"))).dropDuplicates(["copy_root"])
-    return first.unionByName(classed.where(alone)).drop("class_id", "n_links", "copy_root")
+    return first.unionByName(classed.where(alone)).select("row.*")

@@ -251,7 +251,7 @@ def with_spans(documents: DataFrame, tagger: Tagger) -> DataFrame:
             yield pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
-    return documents.drop(*names, "found").withColumn("found", spans("text")).select("*", "found.*").drop("found")
+    return documents.drop(*names).select(F.struct("*").alias("row"), spans("text").alias("found")).select("row.*", "found.*")
 
 
 def redact(documents: DataFrame, tagger: Tagger) -> DataFrame:

@@ -206,9 +206,11 @@ def without_repeats(documents: DataFrame, match: int = MATCH_BYTES, keep_first:
 
     Removes each byte of a ``match``-byte string that also starts anywhere
     else.  A null text counts as empty, and shorter texts stay whole.  Rows
-    equal in id and text repeat each other.
+    equal in id and text repeat each other.  Other columns pass through;
+    existing columns of these names are replaced.
     """
-    keyed = documents.drop("windows", "cut").withColumn("row_key", F.concat(row_key(), F.lit("")))
+    own = documents.drop("kept", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    keyed = own.select(F.struct("*").alias("row"), "text", F.concat(row_key(), F.lit("")).alias("row_key"))
 
     @F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -221,4 +223,4 @@ def without_repeats(documents: DataFrame, match: int = MATCH_BYTES, keep_first:
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     found = repeated_windows(keyed, match, keep_first)
-    return keyed.join(found, "row_key", "left").withColumn("cut", cut("text", "windows")).select(*documents.columns, "cut.*")
+    return keyed.join(found, "row_key", "left").select("row", cut("row.text", "windows").alias("cut")).select("row.*", "cut.*")

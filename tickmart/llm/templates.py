@@ -207,12 +207,11 @@ def drop_recurring_lines(documents: DataFrame, similarity: float = 0.7, min_toke
     copies = _copies(led.select("row_key", "leader").distinct(), hits, lines, keyed, copy_share)
     judged = led.join(copies.withColumn("copy", F.lit(1)), ["row_key", "leader"], "left").groupBy("template").agg(F.count("*").alias("n"), F.count("copy").alias("n_copies"))
     boilerplate = judged.where(F.col("n") - F.col("n_copies") > STRAYS * F.col("n")).select("template")
-    drops = hits.join(boilerplate, "template", "left_semi").groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("line_no").alias("_dropped"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    return (
-        documents.join(drops, row_key() == F.col("_key"), "left")
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("n_dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-        .withColumn("n_dropped_lines", F.greatest("n_dropped_lines", F.lit(0).cast("long")))
-        .drop("_key", "_dropped")
+    drops = hits.join(boilerplate, "template", "left_semi").groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept)
+    own = documents.drop("n_dropped_lines")
+    return own.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(drops, "row_key", "left").select(
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in own.columns),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped_lines"),
     )
