@@ -122,7 +122,7 @@ def test_bars_follow_replays_for_any_split(spark):
 def test_replayed_batch_and_compaction_leave_the_same_rows(spark):
     from tickmart.streaming import batchlog
 
-    schema = jobs.BAR_TICKS
+    schema = schemas.struct("seq bigint, symbol string, trade_id bigint, price double, quantity double, trade_time_ms bigint, dt string")
     rows = [[(1, "A", 1, 1.0, 1.0, 0, "1970-01-01"), (2, "A", 2, 1.0, 1.0, 0, "1970-01-01")], [(3, "A", 1, 2.0, 1.0, DAY_MS, "1970-01-02")]]
     log, small = fresh_folder(spark, "log"), fresh_folder(spark, "log")
     for batch_id in (0, 1, 1, 0):

@@ -29,6 +29,7 @@ from tickmart.sources.messages import (
 )
 from tickmart.sources.storage import read_or_empty
 from tickmart.streaming.batchlog import append_batch, read_latest, with_trade_day
+from tickmart.streaming.livebars import LiveBars
 
 # Landing log layout: sequence number, the nine tick columns, and the
 # symbol, trade date and trade hour buckets.
@@ -46,11 +47,6 @@ TICK_KEYS = ["symbol", "trade_id"]
 # Log of upserted ticks, partitioned by symbol, trade date and batch.
 UPSERTED = StructType([*schemas.SEQ_TICKS.fields, StructField("dt", StringType(), True)])
 
-# Tick log behind the streaming daily bars.
-BAR_TICKS = schemas.struct(
-    "seq bigint, symbol string, trade_id bigint, price double, quantity double, trade_time_ms bigint, dt string"
-)
-
 # Log of valid messages behind the hourly counts.
 HOUR_MESSAGES = StructType(
     [
@@ -202,54 +198,22 @@ def read_rejects(spark: SparkSession, rejects_folder: str) -> DataFrame:
     return read_or_empty(spark, rejects_folder, REJECTS)
 
 
-def _bars(ticks: DataFrame) -> DataFrame:
-    tick = F.struct("trade_time_ms", "trade_id", "price")
-    volume = F.sum(F.col("price") * F.col("quantity"))
-    return ticks.groupBy("symbol", "dt").agg(
-        F.min(tick)["price"].alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max(tick)["price"].alias("close_price"),
-        volume.alias("volume_usd"),
-        F.count(F.lit(1)).alias("trade_count"),
-        F.try_divide(volume, F.sum("quantity")).alias("vwap"),
-    ).select(
-        "symbol",
-        F.col("dt").cast("date").alias("trade_date"),
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "volume_usd",
-        "trade_count",
-        "vwap",
-    )
-
-
 def start_daily_bars(
     messages: DataFrame,
-    tick_log: str,
+    store: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the tick log behind the daily bars of every pair up to date."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(with_trade_day(batch), batch_id, tick_log, BAR_TICKS, TICK_KEYS, ["dt"])
-
-    writer = _valid_all_pairs(messages).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    """Keep the daily bars of every pair current; each batch recomputes only the days it touches."""
+    bars = LiveBars(messages.sparkSession, store)
+    writer = _valid_all_pairs(messages).writeStream.foreachBatch(bars.apply).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, processing_time)
 
 
-def read_daily_bars(spark: SparkSession, tick_log: str) -> DataFrame:
-    """Daily bars of all ticks that have arrived.
-
-    A replay can move a trade to another day or take a day's last valid price
-    away.  Bars are therefore aggregated from each trade's latest copy on
-    reading, so no bar outlives its ticks.
-    """
-    return _bars(read_latest(spark, tick_log, BAR_TICKS, TICK_KEYS).where(F.col("price") > 0))
+def read_daily_bars(spark: SparkSession, store: str) -> DataFrame:
+    """The daily bars of all ticks that have arrived; no tick is read."""
+    return LiveBars(spark, store).read()
 
 
 def start_hourly_counts(
