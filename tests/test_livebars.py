@@ -1,11 +1,14 @@
 """Daily bars kept current by a stream equal one aggregation over everything that arrived."""
 
 import glob
+import os
 import random
 
 import pytest
 
+from tickmart.plans import stream_jobs
 from tickmart.session import fresh_folder
+from tickmart.sources import messages, tables
 from tickmart.streaming.livebars import LiveBars
 
 SCHEMA = "seq bigint, symbol string, trade_id bigint, price double, quantity double, trade_time_ms bigint"
@@ -13,7 +16,11 @@ DAY_MS = 86_400_000
 
 
 def bars_of(store):
-    return {(r.symbol, r.trade_date.toordinal() - 719163): (r.open_price, r.high_price, r.low_price, r.close_price, r.trade_count) for r in store.read().collect()}
+    return bars_of_frame(store.read())
+
+
+def bars_of_frame(bars):
+    return {(r.symbol, r.trade_date.toordinal() - 719163): (r.open_price, r.high_price, r.low_price, r.close_price, r.trade_count) for r in bars.collect()}
 
 
 def expected_bars(ticks):
@@ -69,3 +76,10 @@ def test_a_batch_without_ticks_changes_nothing(spark):
     store = LiveBars(spark, fresh_folder(spark, "live-bars"))
     store.apply(spark.createDataFrame([], SCHEMA), 0)
     assert bars_of(store) == {}
+
+
+def test_streamed_messages_give_the_bars_of_all_their_ticks(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    ticks = messages.trades_normalize(tables.trade_messages(spark, data_dir)).collect()
+    expected = expected_bars([(r.seq, r.symbol.strip(" ").upper(), r.trade_id, r.price, r.quantity, r.trade_time_ms) for r in ticks])
+    assert bars_of_frame(stream_jobs.stream_daily_ohlcv(spark, data_dir)) == expected

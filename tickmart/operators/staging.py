@@ -48,18 +48,19 @@ _MARKET_MEASURES = [
 ]
 
 
-def stg_markets(raw_markets: DataFrame) -> DataFrame:
+def stg_markets(raw_markets: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Latest snapshot per coin and ingest date among rows with a coin id,
     a price and an ingest date (the filter runs before latest-wins).
 
-    The newest row is the greatest ``ingested_at`` text.
+    The newest row is the greatest ``ingested_at`` text, then the greatest values
+    of the columns named in ``ties``.
     """
     valid = raw_markets.where(
         F.col("coin_id").isNotNull()
         & F.col("current_price_usd").isNotNull()
         & F.col("ingested_date").isNotNull()
     ).drop("last_updated")
-    latest = latest_per_key(valid, ["coin_id", "ingested_date"], ["ingested_at"])
+    latest = latest_per_key(valid, ["coin_id", "ingested_date"], ["ingested_at", *ties])
     return latest.select(
         "coin_id",
         F.upper("symbol").alias("symbol"),

@@ -70,9 +70,8 @@ class LiveBars:
         rows = rows.withColumn("batch", F.lit(batch_id).cast(IntegerType())).select(*schema.names)
         write_partitions(rows, f"{self.root}/{name}", [*partitions, "batch"])
 
-    def _changes(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+    def _changes(self, newest: DataFrame, batch_id: int) -> DataFrame:
         """Copies newer than those stored, and markers for the days that their trades leave."""
-        newest = latest_per_key(ticks, TRADE, ["seq"])
         blocks = touched(newest, ["block"])
         stored = read_partitions(self.spark, f"{self.root}/trades", TRADES, ["block"], blocks).where(F.col("batch") < batch_id)
         known = latest_per_key(stored.join(newest.select(*TRADE), TRADE, "left_semi").select("seq", *TRADE, "dt"), TRADE, ["seq"])
@@ -90,8 +89,10 @@ class LiveBars:
     def apply(self, ticks: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch of valid ticks; the same batch again changes nothing."""
         block = F.floor(F.col("trade_id") / BLOCK_IDS)
-        changes = self._changes(with_trade_day(ticks).withColumn("block", block), batch_id).persist()
+        newest = latest_per_key(with_trade_day(ticks).withColumn("block", block), TRADE, ["seq"]).persist()
+        changes = None
         try:
+            changes = self._changes(newest, batch_id).persist()
             days = touched(changes, ["dt"])
             if not days:
                 return
@@ -103,7 +104,9 @@ class LiveBars:
             self._write(bars.withColumn("computed_by", F.lit(batch_id).cast("bigint")), batch_id, "bars", BARS, [])
             self._write(changes.where("not marker"), batch_id, "trades", TRADES, ["block"])
         finally:
-            changes.unpersist()
+            newest.unpersist()
+            if changes is not None:
+                changes.unpersist()
 
     def read(self) -> DataFrame:
         """The current bar of each pair and day that has a valid tick."""
