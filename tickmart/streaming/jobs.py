@@ -27,7 +27,7 @@ from tickmart.sources.messages import (
     rejected_messages,
     ticks_from_classified,
 )
-from tickmart.sources.storage import read_or_empty
+from tickmart.sources.storage import deal_folders, read_or_empty
 from tickmart.streaming.batchlog import append_batch, read_latest, with_trade_day
 from tickmart.streaming.livebars import LiveBars
 
@@ -91,7 +91,7 @@ def start_landing(
     """Append valid ticks of ``pairs`` to the landing log, partitioned by
     symbol, trade date and hour, through the exactly-once file sink."""
     writer = (
-        landing_rows(messages, pairs)
+        deal_folders(landing_rows(messages, pairs), ["symbol", "dt"])
         .writeStream.format("parquet")
         .option("path", landing_folder)
         .option("checkpointLocation", checkpoint)
