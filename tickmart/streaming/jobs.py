@@ -159,7 +159,7 @@ def start_ingest(
     reject output, valid pair ticks land by symbol, day and hour, and the
     tick table is upserted.
 
-    Each output is written under a ``batch=`` partition that only a replay of
+    Each output is written under a ``batch=`` folder that only a replay of
     the same batch replaces.  Restarting after a stop at any point therefore
     ends with the same tables as an uninterrupted run.
     """
@@ -178,13 +178,12 @@ def start_ingest(
             )
             ticks = keep_pairs(ticks_from_classified(classified), wanted)
             hour = F.hour(F.timestamp_millis("trade_time_ms")).cast("int")
-            landed = with_trade_day(ticks).withColumn("hour", hour).withColumn("batch", F.lit(batch_id))
+            landed = with_trade_day(ticks).withColumn("hour", hour).select(*LANDING_LOG.names)
             (
-                landed.select(*LANDING_LOG.names, "batch")
+                deal_folders(landed, ["symbol", "dt"])
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("symbol", "dt", "hour", "batch")
-                .parquet(landing_folder)
+                .partitionBy("symbol", "dt", "hour")
+                .parquet(f"{landing_folder}/batch={batch_id}")
             )
             _upsert(ticks, batch_id, table)
         finally:
