@@ -33,7 +33,7 @@ def append_batch(
 ) -> None:
     """Write the newest row of each key of one micro-batch under ``batch_id``."""
     newest = latest_per_key(rows.select(*schema.names), keys, ["seq"])
-    write_partitions(newest.withColumn("batch", F.lit(batch_id)), log, [*partitions, "batch"])
+    write_partitions(newest.withColumn("batch", F.lit(batch_id)), log, [*partitions, "batch"], within=keys)
 
 
 def read_latest(spark: SparkSession, log: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
