@@ -68,7 +68,8 @@ class LiveBars:
 
     def _write(self, rows: DataFrame, batch_id: int, name: str, schema: StructType, partitions: list[str]) -> None:
         rows = rows.withColumn("batch", F.lit(batch_id).cast(IntegerType())).select(*schema.names)
-        write_partitions(rows, f"{self.root}/{name}", [*partitions, "batch"])
+        # bars have one folder for each batch, the other tables many
+        write_partitions(rows, f"{self.root}/{name}", [*partitions, "batch"], within=TRADE if partitions else ())
 
     def _changes(self, newest: DataFrame, batch_id: int) -> DataFrame:
         """Copies newer than those stored, and markers for the days that their trades leave."""
