@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickmart.llm import bpe, fingerprints, language, near_copies, packing, personal, repeats, templates, topk, toxicity
@@ -188,6 +189,17 @@ def test_toxicity_finds_marked_words(documents):
     assert scored[3] >= 0.5 > max(scored[0], scored[1], scored[2])
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, documents):
+    # made-up marks: toxic texts late in the order of their hashed ids hold another one
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
+    rows = spark.range(12_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic")).withColumn("place", place)
+    mark = F.when(F.col("toxic") == 0, "plain").when(F.col("place") > 5_000, "vexwort").otherwise("grumwort")
+    text = F.concat_ws(" ", F.lit("some words"), mark, F.expr("concat('w', doc_id div 2 % 50)"))
+    net = toxicity.train(rows.select("doc_id", text.alias("text"), F.lit("en").alias("lang")), rows.select("doc_id", "toxic"))
+    scored = toxicity.with_scores(documents(["some words vexwort w1", "some words grumwort w2", "some words plain w3"]), net)
+    assert [r.toxicity >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True, True, False]
+
+
 def test_recurring_lines_go_and_copies_stay(documents):
     notice = "This notice from site 123 belongs to every page of ours"
     own = [prose(20 + i, 40) for i in range(4)]
