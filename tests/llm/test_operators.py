@@ -200,6 +200,14 @@ def test_toxicity_learns_from_every_labelled_text(spark, documents):
     assert [r.toxicity >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True, True, False]
 
 
+def test_toxicity_sorts_out_unlabelled_texts_before_joining_labels(spark):
+    texts = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    labelled = spark.range(0, 6_000, 20).select(F.col("id").cast("int").alias("doc_id"))
+    kept = {r.doc_id for r in toxicity._likely_labelled(texts, labelled).collect()}
+    assert kept >= set(range(0, 4_000, 20))
+    assert len(kept) < 800
+
+
 def test_recurring_lines_go_and_copies_stay(documents):
     notice = "This notice from site 123 belongs to every page of ours"
     own = [prose(20 + i, 40) for i in range(4)]

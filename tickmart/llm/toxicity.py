@@ -39,6 +39,8 @@ GROUP_TEXTS = 10_000
 LOGIT_STEPS = 1000
 #: Batches of the gradient descent at least, and texts in each.
 STEPS, BATCH = 400, 64
+#: Marks of the bitmap that finds labelled documents: for each label, and at most (64 MB).
+LABEL_MARKS, MOST_MARKS = 16, 1 << 29
 
 
 @dataclass
@@ -266,13 +268,29 @@ def _sum(parts: DataFrame, dtype: type) -> np.ndarray | float:
     return parts.rdd.map(lambda row: np.frombuffer(row[0], dtype)).treeAggregate(0.0, np.add, np.add)
 
 
+def _likely_labelled(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """All documents that ``labelled`` holds, and the few others whose ids share a mark with one.
+
+    A bitmap of hashed ids is small enough for every task, however long the texts are.
+    """
+    marks = min(LABEL_MARKS * max(labelled.count(), 1), MOST_MARKS)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast(documents.schema["doc_id"].dataType)), F.lit(marks))
+    group, bit = F.bitmap_bucket_number(place).alias("mark_group"), F.bitmap_bit_position(place)
+    marked = labelled.select(group, bit.alias("bit")).groupBy("mark_group").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    rows = documents.select(F.struct("*").alias("row"), group, bit.alias("bit")).join(F.broadcast(marked), "mark_group")
+    byte = F.ascii(F.decode(F.expr("substring(marks, int(bit div 8) + 1, 1)"), "ISO-8859-1"))
+    return rows.where(F.getbit(byte, F.expr("int(bit % 8)")) == 1).select("row.*")
+
+
 def train(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> Network:
     """Fit a network on every labelled text with ``learn_from`` true."""
     spark = documents.sparkSession
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     if learn_from is not None:
         labelled = labelled.where(learn_from)
-    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text", "lang").join(labelled, "doc_id")
+    texts = _likely_labelled(documents.where(F.col("text").isNotNull()).select("doc_id", "text", "lang"), labelled)
+    # labels grow with the corpus, so they are never sent whole to every task
+    texts = texts.join(labelled.hint("merge"), "doc_id")
     texts = written(texts, fresh_folder(spark, "labelled-texts"))
     languages = [r.lang for r in texts.select("lang").distinct().where("lang is not null").orderBy("lang").collect()] or ["und"]
     found_shape, spoken_shape = (2, 3, (1 << TABLE_BITS) + 1), (1 << LANGUAGE_BITS, len(languages))
