@@ -6,6 +6,8 @@ All texts are made up for the tests.
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -62,6 +64,29 @@ def test_following_crosses_blocks(spark):
     assert found == dict(zip(ordered, ordered[1:] + ordered[:1]))
 
 
+def test_tokenizing_starts_no_threads(tokenizer_dir):
+    code = """
+import os, sys
+from tickmart.llm import packing
+with open(sys.argv[1], encoding="utf-8") as f:
+    tokenizer = packing.load_tokenizer(f.read())
+before = len(os.listdir("/proc/self/task"))
+tokenizer.encode_batch_fast(["one", "two"] * 500)
+assert len(os.listdir("/proc/self/task")) == before
+"""
+    plain = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    subprocess.run([sys.executable, "-c", code, path], check=True, env=plain | {"PYTHONPATH": os.pathsep.join(sys.path)})
+
+
+def test_texts_encode_as_a_whole_and_by_words_alike(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = packing.load_tokenizer(f.read())
+    texts = ["Ends. here,, and... it's, so!? a.b,c 1.5,x;", "e\u0301. o,\u0308 x.\u0338 \u00c9t\u00e9, z'.s", "", "<|endoftext|>, a <|endoftext|>."]
+    whole = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert packing._encoded(tokenizer, texts) == whole
+
+
 def test_packing_keeps_every_token(documents, tokenizer_dir):
     from tokenizers import Tokenizer
 

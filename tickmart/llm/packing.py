@@ -13,18 +13,67 @@ sees more than its share of it.
 
 from __future__ import annotations
 
+import os
+import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers at most; only words met before are worth it.
-REMEMBERED_WORDS = 200_000
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+#: Words whose ids a worker remembers at most, and characters of texts whose new words are encoded together.
+REMEMBERED_WORDS, BLOCK_CHARS = 700_000, 1 << 16
 _remembered: dict[str, bytes] = {}
-_met = bytearray(1 << 22)
+#: A punctuation mark after a letter, where a word surely ends.
+_MARK = re.compile(r"[.,;:!?](?<=[A-Za-z].)")
+
+
+def load_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """A tokenizer that reads special tokens as text and works in the calling thread alone.
+
+    Spark runs a worker on every core already.  Threads of the tokenizer's own
+    would spend more time on sharing out a text's few new words than on encoding them.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Runs of whole texts of about ``BLOCK_CHARS`` characters; a null text counts as empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text if isinstance(text, str) else "")
+        size += len(held[-1])
+        if size > BLOCK_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of each text, four bytes each; words not met before are encoded once for all texts."""
+    parts = [_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ") for text in texts]
+    words = set().union(*parts)
+    fresh = list(words.difference(_remembered))
+    if len(_remembered) + len(fresh) > REMEMBERED_WORDS:
+        _remembered.clear()
+        fresh = list(words)
+    for word, code in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+        ids = code.ids
+        _remembered[word] = struct.pack(f"<{len(ids)}I", *ids)
+    return [b"".join(map(_remembered.__getitem__, own)) for own in parts]
 
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -32,37 +81,22 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
 
     Each text's ids are followed by ``end_id``; a null text counts as empty.
     Returns ``doc_id, piece, start, length, ids_crc32`` for each piece.  The
-    tokenizer must drop white space, as its words are encoded one by one.
+    tokenizer must drop white space and part letters from punctuation, as words
+    and the marks after them are encoded one by one.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    step = 4 * capacity
 
     @F.pandas_udf("array<struct<start:long,length:long,ids_crc32:long>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer = load_tokenizer(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
             out = []
-            for text in texts:
-                parts = text.replace("\n", " ").split(" ") if isinstance(text, str) else []
-                fresh = list(set(parts).difference(_remembered))
-                if len(_remembered) + len(fresh) > REMEMBERED_WORDS:
-                    _remembered.clear()
-                    fresh = list(set(parts))
-                first_met = []
-                for word, code in zip(fresh, tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                    _remembered[word] = np.array(code.ids, "<u4").tobytes()
-                    slot = hash(word) % len(_met)
-                    if not _met[slot]:
-                        _met[slot] = 1
-                        first_met.append(word)
-                ids = b"".join([*map(_remembered.__getitem__, parts), end])
-                for word in first_met:
-                    del _remembered[word]
-                step = 4 * capacity
-                out.append([(i // 4, min(len(ids) - i, step) // 4, zlib.crc32(ids[i : i + step])) for i in range(0, len(ids), step)])
+            for block in _blocks(texts):
+                for codes in _encoded(tokenizer, block):
+                    ids = codes + end
+                    out.append([(i // 4, min(len(ids) - i, step) // 4, zlib.crc32(ids[i : i + step])) for i in range(0, len(ids), step)])
             yield pd.Series(out)
 
     return documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
