@@ -162,6 +162,14 @@ def test_repeated_bytes_match_brute_force(documents):
         assert r.n_spans == sum(k - 1 not in cut for k in cut)
 
 
+def test_equal_stretches_are_matched_without_storing_their_text(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "fresh_folder", lambda spark, label: f"{tmp_path}/{label}")
+    texts = [prose(i, 3000) for i in range(60)] * 2
+    found = repeats.without_repeats(documents(texts)).agg(F.sum("n_removed"), F.sum("n_bytes")).first()
+    assert found[0] == found[1] == sum(map(len, texts))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < found[1] / 2
+
+
 def test_first_copy_can_stay(documents):
     shared = prose(11, 200)
     rows = repeats.without_repeats(documents([shared, "x" + shared, prose(12, 200)]), keep_first=True).collect()
